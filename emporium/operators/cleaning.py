@@ -1,7 +1,9 @@
 """Silver layer: validate and normalise bronze rows.
 
 Each cleaner is a pure projection and filter, so it runs the same way on a
-batch DataFrame and on a stream; nothing is deduplicated (repeats stay, the SCD
+batch DataFrame and on a stream; it keeps ``_line_number`` (the landed line's
+position, used to order versions) and any ``carry`` columns beside its
+published columns; nothing is deduplicated (repeats stay, the SCD
 layer resolves versions). Rows that fail are not lost: :func:`rejection_reason`
 names the first rule a bronze row breaks, for the quarantine table.
 
@@ -13,6 +15,8 @@ becomes 50.00 and 0.004 becomes 0.00. A value too large for the target decimal
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +114,7 @@ def rejection_reason(entity: Entity) -> Column:
     )
 
 
-def clean_customers(bronze: DataFrame, keep_position: bool = True) -> DataFrame:
+def clean_customers(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """silver_customers: valid rows, trimmed name and email, lower-case email, tier rank."""
     out = bronze.where(is_valid(CUSTOMERS)).select(
         "customer_id",
@@ -121,18 +125,19 @@ def clean_customers(bronze: DataFrame, keep_position: bool = True) -> DataFrame:
         tier_rank(F.col("membership_level")).alias("membership_tier_rank"),
         "_ingested_at",
         "_source_file",
-        *([LINE_POSITION] if keep_position else []),
+        LINE_POSITION,
+        *carry,
     )
     return out
 
 
-def clean_orders(bronze: DataFrame, keep_position: bool = True) -> DataFrame:
+def clean_orders(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """silver_orders: valid rows, DECIMAL(12,2) amount, calendar parts, value tier."""
     amount = F.col("total_amount").try_cast("decimal(12,2)")
     parts = calendar_parts(F.col("order_date"))
     staged = bronze.where(is_valid(ORDERS)).select(
         "order_id", "customer_id", "order_date", amount.alias("total_amount"), "status",
-        "_ingested_at", "_source_file", LINE_POSITION,
+        "_ingested_at", "_source_file", LINE_POSITION, *carry,
     )
     out = staged.select(
         "order_id",
@@ -144,18 +149,19 @@ def clean_orders(bronze: DataFrame, keep_position: bool = True) -> DataFrame:
         value_tier(F.col("total_amount")).alias("order_value_tier"),
         "_ingested_at",
         "_source_file",
-        *([LINE_POSITION] if keep_position else []),
+        LINE_POSITION,
+        *carry,
     )
     return out
 
 
-def clean_line_items(bronze: DataFrame, keep_position: bool = True) -> DataFrame:
+def clean_line_items(bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """silver_line_items: valid rows, trimmed product, DECIMAL(10,2) price, exact line total."""
     price = F.col("unit_price").try_cast("decimal(10,2)")
     staged = bronze.where(is_valid(LINE_ITEMS)).select(
         "line_item_id", "order_id", trim_spaces(F.col("product_name")).alias("product_name"),
         F.col("quantity").cast("int").alias("quantity"), price.alias("unit_price"),
-        "_ingested_at", "_source_file", LINE_POSITION,
+        "_ingested_at", "_source_file", LINE_POSITION, *carry,
     )
     return staged.select(
         "line_item_id",
@@ -166,7 +172,8 @@ def clean_line_items(bronze: DataFrame, keep_position: bool = True) -> DataFrame
         (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(22,2)").alias("line_total"),
         "_ingested_at",
         "_source_file",
-        *([LINE_POSITION] if keep_position else []),
+        LINE_POSITION,
+        *carry,
     )
 
 

@@ -108,13 +108,14 @@ def bronze_columns(entity: Entity, new_keys: Sequence[str]) -> list[str]:
     return entity.field_names + list(new_keys) + ["_rescued_data", *METADATA_COLUMNS]
 
 
-def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str]) -> DataFrame:
+def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Bronze rows for landed lines of one entity.
 
     ``lines`` has the landed-lines shape (``file_path, line_number, value,
     ingested_at, file_modified_at, file_size_bytes``) and may be a streaming
     DataFrame. The result has :func:`bronze_columns` plus ``_line_number``,
-    the line's position in its file, which orders versions landed in one file.
+    the line's position in its file, which orders versions landed in one file,
+    and the ``carry`` columns of ``lines`` passed through unchanged.
     """
     declared = entity.field_names
     m = F.col(_OBJ)
@@ -150,6 +151,7 @@ def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str]) -> Da
         F.col("file_modified_at").alias("_file_modified_at"),
         F.col("file_size_bytes").cast("bigint").alias("_file_size_bytes"),
         F.col("line_number").cast("int").alias("_line_number"),
+        *[F.col(c) for c in carry],
     ]
     # Emit the parsed row through a one-element generator: filters that later
     # layers put on parsed columns (silver validity, audits) then stay above
