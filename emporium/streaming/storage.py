@@ -138,8 +138,13 @@ class ProgressLog:
 
     def commit_many(self, records: Sequence[tuple[int, dict]]) -> None:
         """Commit several runs with one single-task append."""
-        rows = [(run, json.dumps(payload, sort_keys=True, default=str)) for run, payload in records]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.path)
+        entries = [
+            F.struct(F.lit(run).cast("long").alias("run"), F.lit(json.dumps(payload, sort_keys=True, default=str)).alias("payload"))
+            for run, payload in records
+        ]
+        # Built from literals inside the JVM: no Python worker for a few bytes.
+        rows = self.spark.range(1).select(F.explode(F.array(*entries)).alias("r")).select("r.run", "r.payload")
+        rows.coalesce(1).write.mode("append").json(self.path)
 
 
 def batch_path(path: str, batch: int) -> str:
