@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, audit, gold, quality, reports, scd, sketches
+from emporium.operators import analytics, audit, gold, quality, reports, scd, sketches, synth
 from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.entities import ENTITIES
@@ -307,5 +307,55 @@ def approx_product_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_products(Warehouse(spark, data_dir).silver("line_items"))
 
 
+
+
+# -- synthetic tables -----------------------------------------------------------------
+
+DEFAULT_SEED = 42
+DEFAULT_CHILDREN = 100_000
+DEFAULT_ORDERS = 50_000
+
+
+def seeded_categorical_draw(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    values: tuple = synth.STATUSES,
+    probabilities: tuple = synth.STATUS_SHARES,
+) -> DataFrame:
+    """A value per current order id, drawn from fixed probabilities by (seed, key) alone."""
+    keys = Warehouse(spark, data_dir).orders_current.select("order_id")
+    return synth.categorical_draw(keys, "order_id", seed, values, probabilities, purpose="status")
+
+
+def weighted_foreign_key(spark: SparkSession, data_dir: str, n: int = DEFAULT_CHILDREN, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Children 0..n-1, each with a current customer drawn with replacement, weighted by tier."""
+    parents = Warehouse(spark, data_dir).customers_current
+    children = spark.range(0, n).withColumnRenamed("id", "child_id")
+    return synth.weighted_foreign_key(parents, children, "child_id", seed).select("child_id", "customer_id")
+
+
+def _generated_orders(spark: SparkSession, data_dir: str, n: int, seed: int) -> DataFrame:
+    return synth.gen_orders(Warehouse(spark, data_dir).customers_current, n, seed).drop("_order_index")
+
+
+def gen_orders(spark: SparkSession, data_dir: str, n: int = DEFAULT_ORDERS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` generated orders over the current customers."""
+    return _generated_orders(spark, data_dir, n, seed)
+
+
+def gen_line_items(spark: SparkSession, data_dir: str, n: int = DEFAULT_ORDERS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Numbered line items of the generated orders, catalog products at list price."""
+    orders = _generated_orders(spark, data_dir, n, seed)
+    return synth.gen_line_items(orders, Warehouse(spark, data_dir).product_catalog, seed)
+
+
+def attach_order_totals(spark: SparkSession, data_dir: str, n: int = DEFAULT_ORDERS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generated orders with the total of their generated line items."""
+    orders = _generated_orders(spark, data_dir, n, seed)
+    items = synth.gen_line_items(orders, Warehouse(spark, data_dir).product_catalog, seed)
+    return synth.attach_order_totals(orders, items)
+
+
 __all__ = [name for name, obj in list(globals().items()) if callable(obj) and not name.startswith("_")
            and getattr(obj, "__module__", "") == __name__]
