@@ -53,7 +53,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    # Hash partitioning on the line's identity: deterministic on retry without
+    # the sort a round-robin repartition needs, and even, since the pair is unique.
+    return df.repartition(target, "file_path", "line_number")
 
 
 def feed_lines(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
