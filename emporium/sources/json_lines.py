@@ -39,9 +39,12 @@ def object_map_expr() -> Column:
     return F.expr("try_cast(try_parse_json(value) AS map<string, variant>)")
 
 
-def _typed_value(x: Column, kind: str) -> tuple[Column, Column]:
-    """Typed value of a declared field and a flag telling that it did not convert."""
-    t = F.schema_of_variant(x)
+def _typed_value(x: Column, t: Column, kind: str) -> tuple[Column, Column]:
+    """Typed value of a declared field and a flag telling that it did not convert.
+
+    ``x`` is the field's VARIANT value (NULL when the key is missing) and ``t``
+    its kind as named by ``schema_of_variant``.
+    """
     absent = x.isNull() | (t == F.lit("VOID"))
     if kind == "string":
         val = F.when(t == F.lit("STRING"), F.variant_get(x, "$", "string"))
@@ -49,7 +52,7 @@ def _typed_value(x: Column, kind: str) -> tuple[Column, Column]:
         s = F.when(t == F.lit("STRING"), F.variant_get(x, "$", "string"))
         val = F.when(s.rlike(_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
     elif kind == "double":
-        is_number = (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | t.startswith(F.lit("DECIMAL"))
+        is_number = t.isin("BIGINT", "DOUBLE") | t.startswith(F.lit("DECIMAL"))
         val = F.when(is_number, F.try_variant_get(x, "$", "double"))
     elif kind == "int":
         val = F.when(t == F.lit("BIGINT"), F.try_variant_get(x, "$", "int"))
@@ -120,14 +123,16 @@ def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str], carry
     declared = entity.field_names
     m = F.col(_OBJ)
     parsed = lines.select("*", object_map_expr().alias(_OBJ))
+    # Each declared field's value and kind are computed once, in their own
+    # projection, and referenced from there.
+    with_values = parsed.select("*", *[F.try_element_at(m, F.lit(f)).alias(f"_x_{f}") for f in declared])
+    with_kinds = with_values.select("*", *[F.schema_of_variant(F.col(f"_x_{f}")).alias(f"_t_{f}") for f in declared])
 
     typed: dict[str, Column] = {}
     bad: dict[str, Column] = {}
     for field, kind in entity.declared:
-        typed[field], bad[field] = _typed_value(F.try_element_at(m, F.lit(field)), kind)
-
-    bad_cols = {f"_bad_{f}": b for f, b in bad.items()}
-    staged = parsed.select("*", *[b.alias(n) for n, b in bad_cols.items()])
+        typed[field], bad[field] = _typed_value(F.col(f"_x_{field}"), F.col(f"_t_{field}"), kind)
+    staged = with_kinds.select("*", *[b.alias(f"_bad_{f}") for f, b in bad.items()])
 
     def rescued_pred(k: Column, _x: Column) -> Column:
         cond = _is_case_variant(k, declared)
@@ -135,10 +140,16 @@ def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str], carry
             cond = cond | ((k == F.lit(field)) & F.col(f"_bad_{field}"))
         return cond
 
-    rescued_map = F.map_filter(m, rescued_pred)
+    # Only rows with a bad declared value or an undeclared key can have
+    # anything to rescue; the key filter runs for those rows alone.
+    extra_keys = F.array_except(F.map_keys(m), F.array(*[F.lit(f) for f in declared]))
+    lowered = [d.lower() for d in declared]
+    suspect = F.exists(extra_keys, lambda k: F.lower(k).isin(lowered))
+    for field in declared:
+        suspect = suspect | F.col(f"_bad_{field}")
     rescued = (
         F.when(m.isNull(), F.to_json(F.create_map(F.lit("_corrupt_record"), F.col("value"))))
-        .when(F.size(rescued_map) > 0, F.to_json(rescued_map))
+        .when(suspect, F.to_json(F.map_filter(m, rescued_pred)))
         .otherwise(F.lit(None).cast("string"))
     )
 
