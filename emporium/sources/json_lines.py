@@ -87,15 +87,22 @@ def line_keys(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.explode(F.map_keys(object_map_expr())).alias("key"))
 
 
-def discover_new_keys(lines: DataFrame, entity: Entity) -> list[str]:
-    """Distinct new keys carried by the lines, sorted.
-
-    A distributed distinct; only the key names (a schema's worth) reach the
-    driver, and their number is capped by :data:`MAX_NEW_KEYS`.
+def discover_new_keys(lines: DataFrame, entity: Entity, known: Sequence[str] = ()) -> list[str]:
+    """Distinct new keys carried by the lines and not in ``known``, sorted.
+
+    A cheap key scan (``json_object_keys``, no value parsing) first keeps only
+    lines that name a key outside the declared and known ones; the exact
+    parse then runs on those lines alone, so a feed without new keys costs
+    one light pass. A distributed distinct; only the key names (a schema's
+    worth) reach the driver, capped by :data:`MAX_NEW_KEYS`.
     """
+    skip = list(entity.field_names) + list(known)
+    candidates = lines.where(
+        F.exists(F.json_object_keys(F.col("value")), lambda k: ~k.isin(skip))
+    )
     keys = (
-        lines.select(F.explode(F.map_keys(object_map_expr())).alias("key"))
-        .where(is_new_key(F.col("key"), entity.field_names))
+        candidates.select(F.explode(F.map_keys(object_map_expr())).alias("key"))
+        .where(is_new_key(F.col("key"), entity.field_names) & ~F.col("key").isin(list(known)))
         .distinct()
         .limit(MAX_NEW_KEYS + 1)
         .collect()

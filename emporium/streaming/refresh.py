@@ -181,7 +181,7 @@ class StoredWarehouse:
                 picked.select("file_path", "_run"), "file_path"
             )
         new_keys = dict(payload["new_keys"])
-        discovered = _discover_keys(lines, self.entities)
+        discovered = _discover_keys(lines, self.entities, new_keys)
         for e in self.entities:
             new_keys[e.name] = sorted(set(new_keys.get(e.name, [])) | set(discovered.get(e.name, [])))
         versions = dict(payload["versions"])
@@ -297,21 +297,11 @@ class StoredWarehouse:
         return out
 
 
-def _discover_keys(lines: dict[str, DataFrame], entities: Sequence[Entity]) -> dict[str, list[str]]:
-    """New JSON keys per entity among the given lines, in one distributed pass."""
-    parts = []
-    for e in entities:
-        keys = json_lines.line_keys(lines[e.name].select("value")).where(json_lines.is_new_key(F.col("key"), e.field_names))
-        parts.append(keys.select(F.lit(e.name).alias("entity"), "key"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found: dict[str, list[str]] = {}
-    for row in union.distinct().limit(json_lines.MAX_NEW_KEYS + 1).collect():
-        found.setdefault(row["entity"], []).append(row["key"])
-    if sum(len(v) for v in found.values()) > json_lines.MAX_NEW_KEYS:
-        raise ValueError("too many new JSON keys; refusing to widen the schema")
-    return found
+def _discover_keys(lines: dict[str, DataFrame], entities: Sequence[Entity],
+                   known: dict[str, list[str]]) -> dict[str, list[str]]:
+    """Keys first seen among the given lines, per entity (see :func:`json_lines.discover_new_keys`)."""
+    return {e.name: json_lines.discover_new_keys(lines[e.name].select("value"), e, known.get(e.name, []))
+            for e in entities}
 
 
 def _files_loaded(files: DataFrame, run_bronze: dict[str, DataFrame]) -> DataFrame:

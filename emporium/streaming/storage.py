@@ -24,6 +24,7 @@ import json
 import tempfile
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +96,21 @@ def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def overwrite(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> None:
-    """Replace the folder ``path`` with ``df`` (data and schema), clustered by ``cluster_by``."""
-    clustered(df, cluster_by).write.mode("overwrite").parquet(path)
+    """Replace the folder ``path`` with ``df`` (data and schema), clustered by ``cluster_by``.
+
+    Range partitioning samples its input before the shuffle, which would run
+    the whole upstream plan (parsing, windows) twice; the input is persisted
+    for the duration of the write so both passes read one computation. The
+    cache is rebuilt from lineage if an executor is lost.
+    """
+    if not cluster_by:
+        df.write.mode("overwrite").parquet(path)
+        return
+    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clustered(pinned, cluster_by).write.mode("overwrite").parquet(path)
+    finally:
+        pinned.unpersist()
 
 
 _LOG_SCHEMA = T.StructType(
