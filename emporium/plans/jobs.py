@@ -51,7 +51,7 @@ def bronze_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line with rescued fields, and the rescued keys."""
     w = Warehouse(spark, data_dir)
-    return audit.rescued_lines({e: w.bronze(e) for e in ENTITIES})
+    return audit.rescued_lines({e: w.bronze(e, new_keys=[]) for e in ENTITIES})
 
 
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: lines, rescued and corrupt lines, pick-up delay."""
     w = Warehouse(spark, data_dir)
-    return audit.bronze_file_audit(w.files(), {e: w.bronze(e) for e in ENTITIES})
+    return audit.bronze_file_audit(w.files(), {e: w.bronze(e, new_keys=[]) for e in ENTITIES})
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def silver_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: every landed line that silver drops, with the first failing rule."""
     w = Warehouse(spark, data_dir)
-    return audit.rejected_rows({e: w.bronze(e) for e in ENTITIES})
+    return audit.rejected_rows({e: w.bronze(e, new_keys=[]) for e in ENTITIES})
 
 
 # -- keyed gold ----------------------------------------------------------------
@@ -281,7 +281,7 @@ def region_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.channel_mix(Warehouse(spark, data_dir).bronze("orders"))
+    return analytics.channel_mix(Warehouse(spark, data_dir).bronze("orders", new_keys=["channel"]))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,10 +48,16 @@ class Warehouse:
             self._new_keys[e.name] = json_lines.discover_new_keys(landing.feed_lines(self.spark, self.data_dir, e), e)
         return self._new_keys[e.name]
 
-    def bronze(self, entity: str | Entity) -> DataFrame:
-        """Bronze rows (contract columns plus ``_line_number``)."""
+    def bronze(self, entity: str | Entity, new_keys: list[str] | None = None) -> DataFrame:
+        """Bronze rows (contract columns plus ``_line_number``).
+
+        ``new_keys`` names the new-key columns to project; by default every new
+        key found in the feed (one extra light pass to find them). Datasets
+        that only read declared fields and rescue pass ``[]``.
+        """
         e = self.entity(entity)
-        return json_lines.parse_lines(self.landed(e), e, self.new_keys(e))
+        keys = self.new_keys(e) if new_keys is None else new_keys
+        return json_lines.parse_lines(self.landed(e), e, keys)
 
     def bronze_columns(self, entity: str | Entity) -> list[str]:
         e = self.entity(entity)
