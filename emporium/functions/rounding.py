@@ -36,7 +36,3 @@ def div_round_half_up(num: Column, den: Column, scale: int) -> Column:
     q = q0 - F.when(q0 * two_d > top, 1).otherwise(0)
     return (q / F.lit(10**scale)).cast(f"decimal(38,{scale})")
 
-
-def round_half_up_double(x: Column, scale: int) -> Column:
-    """Round a DOUBLE half away from zero on its shortest decimal text."""
-    return F.round(x, scale)

@@ -177,3 +177,26 @@ def membership_tier_history(dim_customers: DataFrame) -> DataFrame:
         F.col("_to_rank") < F.col("_from_rank"), "downgrade"
     )
     return changes.select("customer_id", "changed_at", "from_level", "to_level", direction.alias("direction"))
+
+
+def customer_cohorts(orders_current: DataFrame) -> DataFrame:
+    """Monthly acquisition cohorts: customers, orders and revenue by months since the first order.
+
+    A customer's cohort is the calendar month of its first current order.
+    Orders are first reduced to one row per (customer, month), so a customer
+    with a large share of all orders adds at most one row per month; the
+    cohort of each customer is then the minimum over those few rows.
+    """
+    per_month = orders_current.groupBy("customer_id", month_start_date(F.col("order_date")).alias("month")).agg(
+        F.count("order_id").alias("_orders"), F.sum("total_amount").alias("_revenue")
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    staged = per_month.select("*", cohort.alias("cohort_month"))
+    offset = (
+        (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    ).cast("int")
+    return staged.groupBy("cohort_month", offset.alias("months_since_first")).agg(
+        F.count("customer_id").alias("active_customers"),
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.sum("_revenue").cast("decimal(22,2)").alias("revenue"),
+    )

@@ -292,6 +292,11 @@ def membership_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.membership_tier_history(Warehouse(spark, data_dir).dim_customers)
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition cohorts by first-order month: active customers, orders, revenue per month since."""
+    return analytics.customer_cohorts(Warehouse(spark, data_dir).orders_current)
+
+
 # -- approximate -------------------------------------------------------------------
 
 

@@ -172,3 +172,12 @@ def clustered_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         out = stats if out is None else out.unionByName(stats)
     return out
+
+
+def refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored warehouse, then list per committed run and entity the files and rows it loaded."""
+    store = StoredWarehouse(spark, data_dir)
+    store.refresh()
+    return store.loaded_files().groupBy(F.col("_run").alias("run"), "entity").agg(
+        F.count("file_path").alias("files"), F.sum("rows_loaded").cast("bigint").alias("rows_loaded")
+    )

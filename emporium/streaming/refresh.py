@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators import cleaning, gold, scd
 from emporium.sources import json_lines, landing
-from emporium.sources.entities import CUSTOMERS, ENTITIES, LINE_ITEMS, ORDERS, Entity
+from emporium.sources.entities import CUSTOMERS, ENTITIES, Entity
 from emporium.streaming.storage import (
     Layout,
     ProgressLog,

@@ -53,6 +53,7 @@ def test_refresh_matches_reference(spark, sf0001, fresh_root):
     assert_same_rows(store.read("orders_current").select(*SILVER_COLUMNS["orders"]),
                      con.execute(R.ORDERS_CURRENT_SQL).fetchall(), "orders_current")
     assert_same_rows(store.read("membership_metrics"), con.execute(R.MEMBERSHIP_METRICS_SQL).fetchall(), "metrics")
+    assert_same_rows(stored.refresh_history(spark, sf0001), con.execute(R.REFRESH_HISTORY_SQL).fetchall(), "history")
     before = store.committed()
     assert store.refresh() == []
     assert store.committed() == before
