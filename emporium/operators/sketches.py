@@ -9,7 +9,9 @@
   with accuracy 10 000: the returned value's rank is within n/10 000 of the
   target rank.
 - Frequent products use one aggregation pass: per-product line counts with
-  map-side combining, kept when they reach the support threshold.
+  map-side combining, kept when they reach the support threshold. The stored
+  warehouse keeps the same counts as a streaming aggregation
+  (:mod:`emporium.streaming.frequencies`).
 """
 
 from __future__ import annotations

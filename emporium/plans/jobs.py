@@ -16,6 +16,8 @@ from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.entities import ENTITIES
 from emporium.sources.landing import read_table
+from emporium.streaming.frequencies import ProductFrequencies
+from emporium.streaming.refresh import StoredWarehouse
 
 DIM_COLUMNS = SILVER_COLUMNS["customers"] + [scd.START, scd.END]
 
@@ -309,7 +311,17 @@ def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_product_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.frequent_products(Warehouse(spark, data_dir).silver("line_items"))
+    """Frequent products by line count: a streaming aggregation over the stored silver line items.
+
+    Refreshes the stored warehouse, folds the silver rows not yet counted into
+    the running counts (one pass over the stream), and keeps products holding
+    at least 1 % of all lines.
+    """
+    store = StoredWarehouse(spark, data_dir)
+    store.refresh()
+    tracker = ProductFrequencies(spark, store)
+    tracker.update()
+    return tracker.frequent(0.01)
 
 
 
