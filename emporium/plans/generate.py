@@ -21,6 +21,7 @@ from emporium.streaming.storage import warehouse_root
 DEFAULT_CUSTOMERS = 10_000
 DEFAULT_ORDERS = 50_000
 DEFAULT_SEED = 42
+STAGING_DB = "emporium_staging"
 
 
 def _stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -73,9 +74,11 @@ def generate_retail_data(
     under the stored warehouse. Raises when a generated set has orphans or an
     order total that disagrees with its lines.
     """
-    out = output or f"{warehouse_root(spark, data_dir)}/generated"
+    root = warehouse_root(spark, data_dir)
+    out = output or f"{root}/generated"
     tag = uuid.uuid4().hex[:12]
-    staging = {name: f"emporium_staging_{name}_{tag}" for name in ("customers", "orders")}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_DB} LOCATION '{root}/staging'")
+    staging = {name: f"{STAGING_DB}.{name}_{tag}" for name in ("customers", "orders")}
     try:
         customers = _stage(spark, synth.gen_customers(spark, n_customers, seed), staging["customers"])
         orders = _stage(spark, synth.gen_orders(customers, n_orders, seed, start, days), staging["orders"])
