@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.calendar import utc_date
 from emporium.functions.rounding import div_round_half_up
 from emporium.operators.joins import bounded_broadcast
 
@@ -175,7 +176,7 @@ def late_orders(orders_current: DataFrame, silver_orders: DataFrame, min_days: i
     """Current orders whose first landing came ``min_days`` or more after the order date."""
     first = silver_orders.groupBy("order_id").agg(F.min("_ingested_at").alias("first_ingested_at"))
     joined = orders_current.select("order_id", "order_date").join(first, "order_id", "inner")
-    lateness = F.datediff(F.to_date(F.col("first_ingested_at")), F.col("order_date")).cast("int")
+    lateness = F.datediff(utc_date(F.col("first_ingested_at")), F.col("order_date")).cast("int")
     return joined.select("order_id", "order_date", "first_ingested_at", lateness.alias("lateness_days")).where(
         F.col("lateness_days") >= F.lit(min_days)
     )

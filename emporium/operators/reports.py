@@ -175,22 +175,24 @@ def revenue_forecast(daily: DataFrame, as_of: date | str | None = None, horizon:
     cutoff = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     first_of_month = F.trunc(cutoff, "MM")
     actual = (
-        monthly_revenue(daily.where(F.col("order_date") < first_of_month))
-        .select("month", money_double(F.col("revenue")).alias("revenue"))
+        daily.where(F.col("order_date") < first_of_month)
+        .groupBy(F.trunc(F.col("order_date"), "MM").alias("_day"))
+        .agg(F.sum("total_revenue").alias("revenue"))
+        .select("_day", month_start_ts(F.col("_day")).alias("month"), money_double(F.col("revenue")).alias("revenue"))
     )
-    w = Window.orderBy("month")
-    staged = actual.select("month", "revenue", F.lag("revenue").over(w).alias("prev"))
-    last = F.max("month").over(Window.partitionBy())
-    windowed = staged.select("*", last.alias("_last")).where(
-        F.col("prev").isNotNull() & (F.col("month") >= F.add_months(F.col("_last"), -4).cast("timestamp"))
+    w = Window.orderBy("_day")
+    staged = actual.select("_day", "month", "revenue", F.lag("revenue").over(w).alias("prev"))
+    last = F.max("_day").over(Window.partitionBy())
+    windowed = staged.select("*", last.alias("_last_day")).where(
+        F.col("prev").isNotNull() & (F.col("_day") >= F.add_months(F.col("_last_day"), -4))
     )
     stats = windowed.agg(
         F.avg(F.when(F.col("prev") != 0, (F.col("revenue") - F.col("prev")) / F.col("prev"))).alias("g"),
         F.avg("revenue").alias("base"),
-        F.max("_last").alias("last"),
+        F.max("_last_day").alias("last"),
     )
     forecast = stats.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "g", "base", "last").select(
-        F.add_months(F.col("last"), F.col("h")).cast("timestamp").alias("month"),
+        month_start_ts(F.add_months(F.col("last"), F.col("h"))).alias("month"),
         F.round(F.col("base") * F.pow(F.lit(1.0) + F.col("g"), F.col("h")), 2).alias("revenue"),
         F.lit("Forecast").alias("series_type"),
         F.col("h").alias("_order"),

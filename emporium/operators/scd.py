@@ -23,6 +23,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.calendar import utc_timestamp
+
 SEQUENCE = ("_ingested_at", "_source_file", "_line_number")
 START, END = "__START_AT", "__END_AT"
 
@@ -56,6 +58,14 @@ def current_rows(dim: DataFrame) -> DataFrame:
 
 
 def as_of(dim: DataFrame, instant: datetime | str | Column) -> DataFrame:
-    """The version of every key valid at ``instant`` (keys not yet known are absent)."""
-    ts = instant if isinstance(instant, Column) else F.lit(instant).cast("timestamp")
+    """The version of every key valid at ``instant`` (keys not yet known are absent).
+
+    A text ``instant`` is read as UTC wall-clock time.
+    """
+    if isinstance(instant, Column):
+        ts = instant
+    elif isinstance(instant, str):
+        ts = utc_timestamp(instant)
+    else:
+        ts = F.lit(instant).cast("timestamp")
     return dim.where((F.col(START) <= ts) & (F.col(END).isNull() | (F.col(END) > ts)))
