@@ -79,10 +79,19 @@ def landed_lines(
     data_dir: str,
     entity: Entity,
     files: DataFrame | None = None,
+    paths: list[str] | None = None,
 ) -> DataFrame:
-    """Lines of the entity's landed files (all files, or those in ``files``)."""
+    """Lines of the entity's landed files (all files, or those in ``files``).
+
+    ``paths``, when given, names the same files explicitly; the filter is
+    pushed into the feed scan, so a refresh of a few new files skips the row
+    groups of every other file instead of reading the whole feed.
+    """
     listing = files if files is not None else landing_files(spark, data_dir, entity)
-    return attach_listing(feed_lines(spark, data_dir, entity), listing)
+    lines = read_table(spark, data_dir, entity.feed_table).select("file_path", "line_number", "value")
+    if paths is not None:
+        lines = lines.where(F.col("file_path").isin(paths))
+    return attach_listing(spread(lines), listing)
 
 
 def read_landing_directory(spark: SparkSession, path: str, ingested_at=None) -> DataFrame:

@@ -61,6 +61,8 @@ KEYED_CLUSTER = {"dim_customers": ("customer_id",), "orders_current": ("order_da
                  "line_items_current": ("order_id",)}
 AGGREGATE_CLUSTER = {"daily_sales_summary": ("order_date",), "membership_metrics": ("membership_level",)}
 FILES_TABLE = "_files"
+# Largest number of new files whose paths are pushed into the feed scans.
+PUSHDOWN_FILES = 1000
 
 
 class StoredWarehouse:
@@ -173,11 +175,15 @@ class StoredWarehouse:
         runs = sorted(r["_run"] for r in files.select("_run").distinct().collect())
         if not runs:
             return []
+        # A short list of new files is also pushed into the feed scans; a long
+        # backlog relies on the join alone.
+        paths = [r["file_path"] for r in files.select("file_path").limit(PUSHDOWN_FILES + 1).collect()]
+        pushed = paths if len(paths) <= PUSHDOWN_FILES else None
 
         lines = {}
         for e in self.entities:
             picked = files.where(F.col("entity") == e.name)
-            lines[e.name] = landing.landed_lines(self.spark, self.data_dir, e, picked).join(
+            lines[e.name] = landing.landed_lines(self.spark, self.data_dir, e, picked, pushed).join(
                 picked.select("file_path", "_run"), "file_path"
             )
         new_keys = dict(payload["new_keys"])
