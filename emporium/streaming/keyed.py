@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from emporium.operators import scd
 from emporium.streaming.storage import ProgressLog, read_parquet_or_none
@@ -80,3 +81,20 @@ class KeyedTable:
         self._version = n
         self._schema = table.schema
         return n
+
+    def follow(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Apply a streaming DataFrame of change rows micro-batch by micro-batch.
+
+        The stream's checkpoint records which change rows were applied; a
+        micro-batch replayed after a failure is applied again, which leaves the
+        table as it was.
+        """
+        writer = (
+            changes.writeStream.foreachBatch(lambda batch, _batch_id: self.apply(batch))
+            .option("checkpointLocation", checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+        return query

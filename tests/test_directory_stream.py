@@ -47,3 +47,31 @@ def test_each_file_once_with_new_keys_and_restart(spark):
     silver = os.path.join(base, "silver")
     clean_stream(spark, ORDERS, bronze, silver, os.path.join(base, "ckpt_silver"))
     assert sorted(r["order_id"] for r in spark.read.parquet(silver).collect()) == ["O1", "O4"]
+
+
+def test_folder_to_history_by_streams(spark):
+    from emporium.operators.scd import END, START
+    from emporium.sources.entities import CUSTOMERS
+    from emporium.streaming.keyed import KeyedTable
+
+    base = tempfile.mkdtemp(prefix="emporium-stream-scd-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    # Invented customer records for the test.
+    row = {"customer_id": "C1", "name": "Ada", "email": "a@x.io", "membership_level": "Bronze", "region": "West"}
+    _write(landing, "customers_1.json", [row, dict(row, customer_id="C2")])
+    bronze, silver = os.path.join(base, "bronze"), os.path.join(base, "silver")
+    table = KeyedTable(spark, os.path.join(base, "dim"), "customer_id", history=True)
+
+    def run_all():
+        ingest_directory(spark, landing, CUSTOMERS, bronze, os.path.join(base, "ckpt_b"))
+        clean_stream(spark, CUSTOMERS, bronze, silver, os.path.join(base, "ckpt_s"))
+        changes = spark.readStream.schema(spark.read.parquet(silver).schema).parquet(silver)
+        table.follow(changes.drop("_batch"), os.path.join(base, "ckpt_k"))
+
+    run_all()
+    _write(landing, "customers_2.json", [dict(row, membership_level="Gold")])
+    run_all()
+    hist = table.read().select("customer_id", "membership_level", START, END).collect()
+    levels = sorted((r["customer_id"], r["membership_level"], r[END] is None) for r in hist)
+    assert levels == [("C1", "Bronze", False), ("C1", "Gold", True), ("C2", "Bronze", True)]
