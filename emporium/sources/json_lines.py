@@ -96,10 +96,8 @@ def discover_new_keys(lines: DataFrame, entity: Entity, known: Sequence[str] = (
     one light pass. A distributed distinct; only the key names (a schema's
     worth) reach the driver, capped by :data:`MAX_NEW_KEYS`.
     """
-    skip = list(entity.field_names) + list(known)
-    candidates = lines.where(
-        F.exists(F.json_object_keys(F.col("value")), lambda k: ~k.isin(skip))
-    )
+    skip = F.array(*[F.lit(k) for k in list(entity.field_names) + list(known)])
+    candidates = lines.where(F.size(F.array_except(F.json_object_keys(F.col("value")), skip)) > 0)
     keys = (
         candidates.select(F.explode(F.map_keys(object_map_expr())).alias("key"))
         .where(is_new_key(F.col("key"), entity.field_names) & ~F.col("key").isin(list(known)))

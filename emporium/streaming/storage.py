@@ -131,17 +131,23 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._cache: dict[int, dict] | None = None
 
     def records(self) -> list[tuple[int, dict]]:
-        """Committed runs in order. The log holds one short record per run."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path).collect()
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return []
-            raise
-        out = {int(r["run"]): json.loads(r["payload"]) for r in rows if r["run"] is not None}
-        return sorted(out.items())
+        """Committed runs in order. The log holds one short record per run.
+
+        Read once per log object and kept up to date by its own commits (a log
+        has one writer at a time); a new object reads the log again.
+        """
+        if self._cache is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.path).collect()
+            except AnalysisException as e:
+                if "PATH_NOT_FOUND" not in str(e):
+                    raise
+                rows = []
+            self._cache = {int(r["run"]): json.loads(r["payload"]) for r in rows if r["run"] is not None}
+        return sorted(self._cache.items())
 
     def last(self) -> tuple[int, dict] | None:
         recs = self.records()
@@ -159,6 +165,9 @@ class ProgressLog:
         # Built from literals inside the JVM: no Python worker for a few bytes.
         rows = self.spark.range(1).select(F.explode(F.array(*entries)).alias("r")).select("r.run", "r.payload")
         rows.coalesce(1).write.mode("append").json(self.path)
+        if self._cache is not None:
+            for run, payload in records:
+                self._cache[int(run)] = json.loads(json.dumps(payload, default=str))
 
 
 def batch_path(path: str, batch: int) -> str:
