@@ -51,7 +51,7 @@ SILVER_COLUMNS = {
     "line_items": SILVER_LINE_ITEM_COLUMNS,
 }
 
-# Kept beside the contract columns: a landed line's position in its file,
+# Kept beside the published columns: a landed line's position in its file,
 # needed to order two versions of one key delivered in the same file.
 LINE_POSITION = "_line_number"
 

@@ -49,7 +49,7 @@ class Warehouse:
         return self._new_keys[e.name]
 
     def bronze(self, entity: str | Entity, new_keys: list[str] | None = None) -> DataFrame:
-        """Bronze rows (contract columns plus ``_line_number``).
+        """Bronze rows (published columns plus ``_line_number``).
 
         ``new_keys`` names the new-key columns to project; by default every new
         key found in the feed (one extra light pass to find them). Datasets
@@ -66,7 +66,7 @@ class Warehouse:
     # -- silver --------------------------------------------------------------
 
     def silver(self, entity: str | Entity) -> DataFrame:
-        """Silver rows (contract columns plus ``_line_number``)."""
+        """Silver rows (published columns plus ``_line_number``)."""
         e = self.entity(entity)
         bronze = json_lines.parse_lines(self.landed(e), e, [])
         return cleaning.CLEANERS[e.name](bronze)
