@@ -94,16 +94,33 @@ def landed_lines(
     return attach_listing(spread(lines), listing)
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add 1-based ``line_number`` within each file to lines read by the text source.
+
+    ``raw`` carries ``file_path``, ``_block`` (the byte offset where the line's
+    input split starts) and ``_pos`` (``monotonically_increasing_id``, which
+    grows in read order inside a split). A line's number is the count of lines
+    in the file's earlier splits plus its position in its own split. Only the
+    small per-split table (one row per split) is windowed by file, so a single
+    very large file is numbered by as many tasks as it has splits.
+    """
+    splits = raw.groupBy("file_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+    )
+    earlier = F.sum("_n").over(Window.partitionBy("file_path").orderBy("_block")) - F.col("_n")
+    offsets = splits.select("file_path", "_block", "_first", earlier.alias("_offset"))
+    numbered = raw.join(offsets, ["file_path", "_block"])
+    line = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return numbered.withColumn("line_number", line).drop("_block", "_pos", "_first", "_offset")
+
+
 def read_landing_directory(spark: SparkSession, path: str, ingested_at=None) -> DataFrame:
     """Landed lines from a directory of JSON-lines files.
 
     ``file_path``, ``file_modified_at`` and ``file_size_bytes`` come from the
     file source's hidden ``_metadata`` column; ``ingested_at`` is the given
-    value or the query's ``current_timestamp()``. Line numbers are 1-based
-    positions within each file, taken from the order Spark reads a file's
-    lines (a text file is split only at line boundaries, and splits of one
-    file are read in offset order, so ``monotonically_increasing_id`` within a
-    file follows line order).
+    value or the query's ``current_timestamp()``; line numbers come from
+    :func:`number_lines`.
     """
     raw = spark.read.text(path).select(
         "value",
@@ -113,13 +130,7 @@ def read_landing_directory(spark: SparkSession, path: str, ingested_at=None) ->
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    w = Window.partitionBy("file_path").orderBy("_block", "_pos")
     ts = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
-    return raw.select(
-        "file_path",
-        F.row_number().over(w).cast("int").alias("line_number"),
-        "value",
-        ts.alias("ingested_at"),
-        "file_modified_at",
-        "file_size_bytes",
+    return number_lines(raw).select(
+        "file_path", "line_number", "value", ts.alias("ingested_at"), "file_modified_at", "file_size_bytes"
     )

@@ -75,3 +75,22 @@ def test_folder_to_history_by_streams(spark):
     hist = table.read().select("customer_id", "membership_level", START, END).collect()
     levels = sorted((r["customer_id"], r["membership_level"], r[END] is None) for r in hist)
     assert levels == [("C1", "Bronze", False), ("C1", "Gold", True), ("C2", "Bronze", True)]
+
+
+def test_line_numbers_across_splits(spark):
+    from emporium.sources.landing import read_landing_directory
+
+    folder = tempfile.mkdtemp(prefix="emporium-splits-")
+    # Invented lines; each one records its own position so the numbering can be checked.
+    _write(folder, "big.json", [{"pos": i, "pad": "x" * 40} for i in range(1, 401)])
+    _write(folder, "small.json", [{"pos": i} for i in range(1, 4)])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        lines = read_landing_directory(spark, folder, ingested_at="2025-01-01 00:00:00")
+        assert lines.rdd.getNumPartitions() > 1
+        rows = lines.select("file_path", "line_number", F.get_json_object("value", "$.pos").cast("int").alias("pos"))
+        bad = rows.where(F.col("line_number") != F.col("pos")).count()
+        assert bad == 0 and rows.count() == 403
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
