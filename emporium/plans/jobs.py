@@ -143,42 +143,52 @@ def membership_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of headline figures over current orders: revenue, orders, buyers, average order, cancellation rate."""
     return reports.kpi_summary(Warehouse(spark, data_dir).orders_current)
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue split into realized, pipeline and at-risk revenue, with order counts."""
     return reports.daily_trend(Warehouse(spark, data_dir).daily_sales_summary)
 
 
 def monthly_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary rolled up to calendar months."""
     return reports.monthly_breakdown(Warehouse(spark, data_dir).daily_sales_summary)
 
 
 def by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per exact status text, largest revenue first."""
     return reports.by_status(Warehouse(spark, data_dir).orders_current)
 
 
 def membership_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The membership metrics as the report shows them, in tier-rank order."""
     return reports.membership_data(Warehouse(spark, data_dir).membership_metrics)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the highest line revenue."""
     return reports.top_products(Warehouse(spark, data_dir).line_items_current)
 
 
 def by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers per region, largest first."""
     return reports.by_region(Warehouse(spark, data_dir).customers_current)
 
 
 def order_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per order value tier, most orders first."""
     return reports.order_tiers(Warehouse(spark, data_dir).orders_current)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_FORECAST_AS_OF) -> DataFrame:
+    """Monthly revenue actuals and three months of compound-growth forecast as of ``as_of``."""
     return reports.revenue_forecast(Warehouse(spark, data_dir).daily_sales_summary, as_of)
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue beside the previous month present, with the growth rate."""
     return reports.monthly_growth(Warehouse(spark, data_dir).daily_sales_summary)
 
 
@@ -186,6 +196,7 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per entity at each layer: landed lines, silver rows, current keys."""
     w = Warehouse(spark, data_dir)
     current = {"customers": w.customers_current, "orders": w.orders_current, "line_items": w.line_items_current}
     return quality.row_counts(
@@ -194,49 +205,59 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def membership_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers per membership tier, with shares."""
     return quality.membership_distribution(Warehouse(spark, data_dir).customers_current)
 
 
 def orders_per_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers, orders per buyer and average order per current tier."""
     w = Warehouse(spark, data_dir)
     return quality.orders_per_tier(w.orders_current, w.customers_current)
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders whose customer is not a current customer."""
     w = Warehouse(spark, data_dir)
     return quality.orphan_orders(w.orders_current, w.customers_current)
 
 
 def orphan_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current line items whose order is not a current order."""
     w = Warehouse(spark, data_dir)
     return quality.orphan_line_items(w.line_items_current, w.orders_current)
 
 
 def total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current order's total beside the sum of its current lines."""
     w = Warehouse(spark, data_dir)
     return quality.total_reconciliation(w.orders_current, w.line_items_current)
 
 
 def items_per_order_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders by number of current lines, with shares."""
     w = Warehouse(spark, data_dir)
     return quality.items_per_order_distribution(w.orders_current, w.line_items_current)
 
 
 def quantity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines per quantity, with shares."""
     return quality.quantity_distribution(Warehouse(spark, data_dir).line_items_current)
 
 
 def price_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines sold at a price other than the catalog list price."""
     w = Warehouse(spark, data_dir)
     return quality.price_deviations(w.line_items_current, w.product_catalog)
 
 
 def unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names on current lines that match no catalog name exactly."""
     w = Warehouse(spark, data_dir)
     return quality.unknown_products(w.line_items_current, w.product_catalog)
 
 
 def late_orders(spark: SparkSession, data_dir: str, min_days: int = DEFAULT_LATE_DAYS) -> DataFrame:
+    """Current orders that first landed ``min_days`` or more after their order date."""
     w = Warehouse(spark, data_dir)
     return quality.late_orders(w.orders_current, w.silver("orders"), min_days)
 
@@ -245,52 +266,63 @@ def late_orders(spark: SparkSession, data_dir: str, min_days: int = DEFAULT_LATE
 
 
 def daily_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders and revenue per current customer region."""
     w = Warehouse(spark, data_dir)
     return analytics.daily_sales_by_region(w.orders_current, w.customers_current)
 
 
 def product_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units, revenue and distinct orders per product."""
     w = Warehouse(spark, data_dir)
     return analytics.product_daily_sales(w.line_items_current, w.orders_current)
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and revenue per catalog category."""
     w = Warehouse(spark, data_dir)
     return analytics.category_sales(w.line_items_current, w.product_catalog)
 
 
 def revenue_by_tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per tier the customer held when each order landed."""
     w = Warehouse(spark, data_dir)
     return analytics.revenue_by_tier_at_order_time(w.orders_current, w.dim_customers)
 
 
 def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cancellation and return rates."""
     return analytics.monthly_cancellations(Warehouse(spark, data_dir).orders_current)
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers with no current order."""
     w = Warehouse(spark, data_dir)
     return analytics.customers_without_orders(w.customers_current, w.orders_current)
 
 
 def customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current customer: orders, revenue, cancellations, first and last order dates."""
     w = Warehouse(spark, data_dir)
     return analytics.customer_lifetime(w.customers_current, w.orders_current)
 
 
 def region_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers per region and tier."""
     return analytics.region_tier_matrix(Warehouse(spark, data_dir).customers_current)
 
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and amounts per sales channel (a key added to the feed later)."""
     return analytics.channel_mix(Warehouse(spark, data_dir).bronze("orders", new_keys=["channel"]))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of order status changes seen in the change stream."""
     return analytics.status_transitions(Warehouse(spark, data_dir).silver("orders"))
 
 
 def membership_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every membership tier change of every customer, with direction."""
     return analytics.membership_tier_history(Warehouse(spark, data_dir).dim_customers)
 
 
@@ -303,10 +335,12 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per order date (Theta sketch) with exact order counts."""
     return sketches.approx_daily_unique_customers(Warehouse(spark, data_dir).orders_current)
 
 
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per month."""
     return sketches.order_value_percentiles(Warehouse(spark, data_dir).orders_current)
 
 
