@@ -12,6 +12,11 @@ key are ordered by their sequence columns and never by arrival:
 - a job killed mid-batch leaves snapshot ``n`` uncommitted; the next apply
   rewrites it from the same committed snapshot ``n-1``.
 
+Commit records are written in order on a background thread while the next
+batch is folded: snapshot ``n`` is complete before its record is queued and
+contains every earlier batch, so a record lost in a crash only means batch
+``n`` is applied again on restart. :meth:`flush` waits for queued records.
+
 ``history=True`` keeps SCD type 2 history (a late version splits the interval
 it falls into); otherwise the table keeps the latest row per key (SCD type 1).
 """
@@ -19,6 +24,7 @@ it falls into); otherwise the table keeps the latest row per key (SCD type 1).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +53,8 @@ class KeyedTable:
         last = self.log.last()
         self._version = None if last is None else last[0]
         self._schema = None
+        self._committer = ThreadPoolExecutor(max_workers=1)
+        self._pending: list[Future] = []
 
     @property
     def version(self) -> int | None:
@@ -77,11 +85,18 @@ class KeyedTable:
         if self.cluster_by:
             table = table.sortWithinPartitions(*self.cluster_by)
         table.write.mode("overwrite").parquet(f"{self.path}/v={n}")
-        self.log.commit(n, {"version": n})
+        self._pending = [f for f in self._pending if not f.done() or f.result() is not None]
+        self._pending.append(self._committer.submit(self.log.commit, n, {"version": n}))
         self._version = n
         self._schema = table.schema
         return n
 
+    def flush(self) -> None:
+        """Wait until every applied batch has its commit record (re-raising a failed write)."""
+        for f in self._pending:
+            f.result()
+        self._pending = []
+
     def follow(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Apply a streaming DataFrame of change rows micro-batch by micro-batch.
 
@@ -90,7 +105,7 @@ class KeyedTable:
         table as it was.
         """
         writer = (
-            changes.writeStream.foreachBatch(lambda batch, _batch_id: self.apply(batch))
+            changes.writeStream.foreachBatch(lambda batch, _batch_id: (self.apply(batch), self.flush()))
             .option("checkpointLocation", checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
