@@ -97,7 +97,8 @@ def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class ChunkIds:
     """Encodes texts by their chunks, each distinct chunk once while it is remembered.
 
-    ``encode`` gives the ids of each of a list of chunks. At most ``limit`` chunks are remembered.
+    ``encode`` gives the ids of each of a list of chunks. Beyond ``limit`` chunks, only those of the texts at
+    hand are remembered.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
@@ -108,9 +109,8 @@ class ChunkIds:
         coded, ends = chunks(text)
         distinct = coded.dictionary.to_pylist()
         new = [c for c in distinct if c not in self.known]
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = distinct
+        if len(self.known) + len(new) > self.limit:  # what these texts share with earlier ones is frequent
+            self.known = {c: self.known[c] for c in distinct if c in self.known}
         for c, ids in zip(new, self.encode(new), strict=True):
             self.known[c] = np.array(ids, np.uint32).tobytes()
         packed = [self.known[c] for c in distinct]

@@ -15,10 +15,10 @@ from emporium.llm.arrow_text import by_slice, chunks, sums
 
 
 class PreTokenCounts:
-    """Counts the tokens of each distinct pre-token once and remembers up to ``limit`` counts.
+    """Counts the tokens of each distinct pre-token once and remembers the counts.
 
     Texts are cut before single spaces. A byte-level tokenizer splits there as well, so the counts of
-    the parts add up to that of the text.
+    the parts add up to that of the text. Beyond ``limit`` counts, only those of the texts at hand stay.
     """
 
     def __init__(self, tokenizer: str, limit: int = 1_000_000):
@@ -33,8 +33,7 @@ class PreTokenCounts:
         distinct = coded.dictionary.to_pylist()
         new = [c for c in distinct if c not in self.known]
         if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = distinct
+            self.known = {c: self.known[c] for c in distinct if c in self.known}
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, map(len, found), strict=True))
         counts = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
