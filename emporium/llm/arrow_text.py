@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 #: Byte maps that keep lengths: ASCII capitals to small letters, separators to spaces.
 LOWER = bytes(range(256)).lower()
@@ -101,7 +102,7 @@ class ChunkIds:
     hand are remembered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = 800_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def __call__(self, text: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +113,7 @@ class ChunkIds:
         if len(self.known) + len(new) > self.limit:  # what these texts share with earlier ones is frequent
             self.known = {c: self.known[c] for c in distinct if c in self.known}
         for c, ids in zip(new, self.encode(new), strict=True):
-            self.known[c] = np.array(ids, np.uint32).tobytes()
+            self.known[c] = array("I", ids).tobytes()
         packed = [self.known[c] for c in distinct]
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         ids, codes = np.frombuffer(b"".join(packed), np.uint32), coded.indices.to_numpy()
