@@ -5,8 +5,8 @@ with it changes when the cluster layout changes. A draw taken from a hash of the
 seed, a purpose label and the row's key depends on nothing else: the same key
 keeps its value when other keys are added, on any layout and on any rerun.
 
-The uniform draw is the first eight hex digits of ``md5('<seed>:<purpose>:<key>')``
-read as an unsigned 32-bit integer and divided by 2**32, so it lies in [0, 1).
+The uniform draw is the first 13 hex digits of ``md5('<seed>:<purpose>:<key>')``
+read as an unsigned 52-bit integer and divided by 2**52, so it lies in [0, 1).
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 def seeded_uniform(seed: int, purpose: str, key: Column) -> Column:
     """Uniform DOUBLE in [0, 1) determined by seed, purpose and key only."""
     text = F.concat(F.lit(f"{seed}:{purpose}:"), key.cast("string"))
-    head = F.substring(F.md5(text), 1, 8)
-    return F.conv(head, 16, 10).cast("bigint").cast("double") / F.lit(float(2**32))
+    head = F.substring(F.md5(text), 1, 13)
+    return F.conv(head, 16, 10).cast("bigint").cast("double") / F.lit(float(2**52))
 
 
 def weighted_choice(u: Column, values: Sequence, probs: Sequence[float]) -> Column:

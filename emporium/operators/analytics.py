@@ -138,17 +138,21 @@ def channel_mix(bronze_orders: DataFrame) -> DataFrame:
 
     ``channel`` is a key that appeared in later order files; it exists only in
     bronze, where schema evolution made it a column. Amounts are summed exactly
-    (as decimals of the JSON numbers) before rounding to 2 places.
+    (as decimals of the JSON numbers) before rounding to 2 places; amounts too
+    large for a decimal, from 1e22, are added as doubles.
     """
     if "channel" not in bronze_orders.columns:
         bronze_orders = bronze_orders.withColumn("channel", F.lit(None).cast("string"))
     clean = bronze_orders.where(F.col("order_id").isNotNull() & F.col("_rescued_data").isNull())
     latest = scd.latest_per_key(clean.select("order_id", "channel", "total_amount", *scd.SEQUENCE), "order_id")
+    exact = F.col("total_amount").try_cast("decimal(28,6)")
     agg = latest.groupBy("channel").agg(
         F.count("order_id").alias("orders"),
-        F.sum(F.col("total_amount").try_cast("decimal(38,6)")).alias("_amount"),
+        F.sum(exact).alias("_amount"),
+        F.sum(F.when(exact.isNull(), F.col("total_amount"))).alias("_huge"),
     )
-    return agg.select("channel", "orders", F.round(F.col("_amount"), 2).cast("double").alias("amount"))
+    amount = F.round(F.col("_amount"), 2).cast("double")
+    return agg.select("channel", "orders", F.coalesce(amount + F.col("_huge"), amount, F.col("_huge")).alias("amount"))
 
 
 def status_transitions(silver_orders: DataFrame) -> DataFrame:

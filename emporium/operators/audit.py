@@ -101,7 +101,7 @@ def duplicate_deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
         key_text = F.when(F.schema_of_variant(x) == F.lit("STRING"), F.variant_get(x, "$", "string"))
         figures = {
             "total_lines": lines.agg(F.count(F.lit(1)).alias("n")),
-            "distinct_lines": lines.agg(F.count_distinct("value").alias("n")),
+            "distinct_lines": lines.agg(F.count_distinct(F.sha2("value", 256)).alias("n")),
             "repeated_keys": lines.select(key_text.alias("_key"))
             .where(F.col("_key").isNotNull())
             .groupBy("_key")

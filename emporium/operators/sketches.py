@@ -16,7 +16,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.calendar import month_start_date
@@ -51,13 +51,8 @@ def frequent_products(lines: DataFrame, support: float = 0.01) -> DataFrame:
 
     Counts are exact (a single partial-aggregation pass), which satisfies any
     under-count tolerance; a product that holds a large share of all lines is
-    combined inside each map task before the shuffle. The total line count is
-    the sum of the per-product counts, taken over that small result.
+    combined inside each map task before the shuffle.
     """
     counts = lines.groupBy("product_name").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = F.sum("approx_lines").over(Window.partitionBy())
-    return (
-        counts.select("product_name", "approx_lines", total.alias("_total"))
-        .where(F.col("approx_lines") >= F.col("_total") * F.lit(support))
-        .select("product_name", "approx_lines")
-    )
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("approx_lines") >= total * F.lit(support))

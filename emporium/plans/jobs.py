@@ -17,6 +17,7 @@ from emporium.plans.warehouse import Warehouse
 from emporium.sources.entities import ENTITIES
 from emporium.sources.landing import read_table
 from emporium.streaming.frequencies import ProductFrequencies
+from emporium.sources.json_lines import quoted
 from emporium.streaming.refresh import StoredWarehouse
 
 DIM_COLUMNS = SILVER_COLUMNS["customers"] + [scd.START, scd.END]
@@ -32,7 +33,7 @@ DEFAULT_LATE_DAYS = 7
 
 def _bronze(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
-    return w.bronze(entity).select(*w.bronze_columns(entity))
+    return w.bronze(entity).select(*map(quoted, w.bronze_columns(entity)))
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ A bad value never fails the load.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,17 +27,25 @@ from pyspark.sql import functions as F
 
 from emporium.sources.entities import METADATA_COLUMNS, Entity
 
-# Guard against a runaway schema: a feed whose lines carry this many distinct
-# new keys is almost certainly not keyed JSON records.
-MAX_NEW_KEYS = 1000
-
 _OBJ = "_obj"
 _DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def object_map_expr() -> Column:
-    """``map<string, variant>`` of a JSON-object line in column ``value``; NULL otherwise."""
-    return F.expr("try_cast(try_parse_json(value) AS map<string, variant>)")
+    """``map<string, variant>`` of a line in column ``value`` that is one JSON object; NULL otherwise.
+
+    The parser stops after the first JSON value, so the line is parsed as the content of an array, which
+    must have one element. Text that itself closes that array would still hide what follows; only
+    lines where a bracket follows a brace are parsed once more, as the value of a key.
+    """
+    return F.expr(r"""
+        element_at(transform(
+            array(try_cast(try_parse_json(concat('[', value, ']')) AS array<map<string, variant>>)),
+            found -> CASE
+                WHEN size(found) = 1 AND NOT (
+                    regexp_like(value, '[}]\\s*[]]') AND try_parse_json(concat('{"line":', value, '}')) IS NULL
+                ) THEN found[0]
+            END), 1)""")
 
 
 def _typed_value(x: Column, t: Column, kind: str) -> tuple[Column, Column]:
@@ -93,8 +102,8 @@ def discover_new_keys(lines: DataFrame, entity: Entity, known: Sequence[str] = (
     A cheap key scan (``json_object_keys``, no value parsing) first keeps only
     lines that name a key outside the declared and known ones; the exact
     parse then runs on those lines alone, so a feed without new keys costs
-    one light pass. A distributed distinct; only the key names (a schema's
-    worth) reach the driver, capped by :data:`MAX_NEW_KEYS`.
+    one light pass. A distributed distinct; only the key names, which become
+    columns, reach the driver.
     """
     skip = F.array(*[F.lit(k) for k in list(entity.field_names) + list(known)])
     candidates = lines.where(F.size(F.array_except(F.json_object_keys(F.col("value")), skip)) > 0)
@@ -102,18 +111,35 @@ def discover_new_keys(lines: DataFrame, entity: Entity, known: Sequence[str] = (
         candidates.select(F.explode(F.map_keys(object_map_expr())).alias("key"))
         .where(is_new_key(F.col("key"), entity.field_names) & ~F.col("key").isin(list(known)))
         .distinct()
-        .limit(MAX_NEW_KEYS + 1)
         .collect()
     )
-    names = sorted(r["key"] for r in keys)
-    if len(names) > MAX_NEW_KEYS:
-        raise ValueError(f"{entity.name}: more than {MAX_NEW_KEYS} new JSON keys; refusing to widen the schema")
+    return sorted(r["key"] for r in keys)
+
+
+def column_names(entity: Entity, new_keys: Sequence[str]) -> dict[str, str]:
+    """Column of each new key: the key itself, unless Spark would take it for another column.
+
+    Column names do not tell letter case apart. Of keys that differ in case only, the last in text order
+    (the one in small letters) keeps its name; the others, and keys named like a metadata column, get a
+    suffix drawn from the key.
+    """
+    taken = {c.lower() for c in (*entity.field_names, "_rescued_data", *METADATA_COLUMNS, "_line_number", "_batch")}
+    names = {}
+    for key in sorted(new_keys, reverse=True):
+        names[key] = key if key and key.lower() not in taken else f"{key}_{hashlib.sha256(key.encode()).hexdigest()[:8]}"
+        taken.add(names[key].lower())
     return names
 
 
+def quoted(name: str) -> Column:
+    """The column of that very name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def bronze_columns(entity: Entity, new_keys: Sequence[str]) -> list[str]:
     """Bronze output columns in order: declared, new keys, rescue, metadata."""
-    return entity.field_names + list(new_keys) + ["_rescued_data", *METADATA_COLUMNS]
+    names = column_names(entity, new_keys)
+    return entity.field_names + [names[k] for k in new_keys] + ["_rescued_data", *METADATA_COLUMNS]
 
 
 def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -159,7 +185,8 @@ def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str], carry
     )
 
     out = [typed[f].alias(f) for f in declared]
-    out += [_json_text(F.try_element_at(m, F.lit(k))).alias(k) for k in new_keys]
+    names = column_names(entity, new_keys)
+    out += [_json_text(F.try_element_at(m, F.lit(k))).alias(names[k]) for k in new_keys]
     out += [
         rescued.alias("_rescued_data"),
         F.col("ingested_at").alias("_ingested_at"),

@@ -30,14 +30,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.sources.json_lines import quoted
+
 ROOT_CONF = "spark.emporium.warehouse.root"
 TABLE_CONF_PREFIX = "spark.emporium.table."
 
+#: Columns that tell rows with the same cluster keys apart.
+ROW_COLUMNS = ("line_item_id", "order_id", "customer_id", "_source_file", "_line_number")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; a temporary one only for a local session without it."""
     sc = spark.sparkContext
-    ckpt = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting first: the session puts a new folder below it each time.
+    ckpt = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/")
     if not sc.master.startswith("local"):
@@ -62,7 +68,9 @@ class Layout:
 
     def table(self, dataset: str) -> str:
         name = self.spark.conf.get(TABLE_CONF_PREFIX + dataset, None) or dataset
-        return name if "/" in name or ":" in name else f"{self.root}/tables/{name}"
+        if "/" in name or ":" in name:  # a folder of its own for each store that is configured to write here
+            return f"{name.rstrip('/')}/{hashlib.sha1(self.root.encode('utf-8')).hexdigest()[:12]}"
+        return f"{self.root}/tables/{name}"
 
     def progress(self, name: str) -> str:
         return f"{self.root}/_progress/{name}"
@@ -87,12 +95,14 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType |
 def clustered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Co-locate rows by their cluster keys: range partitions, sorted within each.
 
-    Parquet row-group statistics then let scans that filter on the keys skip
+    Columns that identify a row follow the keys, so that rows of equal keys, like
+    those of one day, are spread over several partitions. Parquet row-group statistics then let scans that filter on the keys skip
     unrelated files and row groups.
     """
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rest = [c for c in ROW_COLUMNS if c in df.columns and c not in keys]
+    return df.repartitionByRange(*keys, *rest).sortWithinPartitions(*keys)
 
 
 def overwrite(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> None:
@@ -198,4 +208,4 @@ def read_batches(spark: SparkSession, path: str, batches: Iterable[int], columns
         return None
     df = df.where(F.col("_batch").isin(batches))
     present = set(df.columns)
-    return df.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
+    return df.select(*[quoted(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])

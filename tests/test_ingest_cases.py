@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
 
 from emporium.plans import jobs
+from emporium.sources import json_lines
+from emporium.sources.entities import ENTITIES
 from tests.landing_builder import build_landing
 
 T1 = dt.datetime(2026, 3, 8, 2, 0)
@@ -169,3 +172,25 @@ def test_schema_evolution_report(spark, landing):
     rows = {(r["entity"], r["column_name"]): r for r in jobs.schema_evolution(spark, landing).collect()}
     assert set(rows) == {("customers", "loyalty_points"), ("orders", "coupon")}
     assert rows[("orders", "coupon")]["lines"] == 2
+
+
+def test_only_whole_single_objects_are_records(spark):
+    """Lines made up for the test: records run together, or followed by other text, are corrupt."""
+    good = ['{"order_id":"a"}', ' {"order_id":"a","x":[{"y":1}]} ']
+    bad = ['{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"} junk', '{"order_id":"a"},{"order_id":"b"}', '{"order_id":"a"}] x', '{"order_id":"a"}} x', "[]", "", '{"order_id":']
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    found = rows.select("value", json_lines.object_map_expr().isNotNull().alias("ok")).collect()
+    assert {r.value for r in found if r.ok} == set(good)
+
+
+def test_new_keys_that_spark_cannot_tell_apart(spark):
+    keys = ["utm.source", "channel", "Channel", "_ingested_at", "tick`s"]
+    names = json_lines.column_names(ENTITIES["orders"], keys)
+    assert names["channel"] == "channel" and names["utm.source"] == "utm.source"
+    assert len({n.lower() for n in names.values()} | {"_ingested_at"}) == len(keys) + 1
+    many = [f"key{i}" for i in range(1200)]
+    line = json.dumps({k: k for k in keys + many})
+    lines = spark.createDataFrame([(line, "f", 1, None, None, 1)], "value string, file_path string, line_number int, ingested_at timestamp, file_modified_at timestamp, file_size_bytes long")
+    assert json_lines.discover_new_keys(lines, ENTITIES["orders"]) == sorted(keys + many)
+    row = json_lines.parse_lines(lines, ENTITIES["orders"], keys).select(*map(json_lines.quoted, json_lines.bronze_columns(ENTITIES["orders"], keys))).first().asDict()
+    assert all(row[names[k]] == k for k in keys)
