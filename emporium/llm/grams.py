@@ -23,7 +23,7 @@ def letter_rows(text: pa.Array, rows: int) -> Iterator[tuple[int, int, np.ndarra
     Letters are code points in lower case. Every run of other characters becomes one space, and a space
     stands before each text.
     """
-    for first, part in slices(text, 2 << 20):
+    for first, part in slices(text, 1 << 20):
         for start in range(0, len(part), rows):
             group = part.slice(start, rows)
             spaced = pc.utf8_lower(after_space(group))

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 import emporium
 
+BATCH_CONF, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 2500
+
 _SHIPPED: set[str] = set()
 _MADE: dict[str, Any] = {}
 
@@ -19,8 +21,11 @@ _MADE: dict[str, Any] = {}
 def ship_package(spark: SparkSession) -> None:
     """Send the package to the session's Python workers, once for each application.
 
-    Needed where it is not installed on the executors; harmless where it is.
+    Needed where it is not installed on the executors; harmless where it is. Texts are long, so Arrow
+    batches are also held to ``BATCH_ROWS`` rows, unless the session asks for fewer.
     """
+    if int(spark.conf.get(BATCH_CONF)) > BATCH_ROWS:
+        spark.conf.set(BATCH_CONF, BATCH_ROWS)
     context = spark.sparkContext
     if context.applicationId not in _SHIPPED:
         root = Path(emporium.__file__).parent
