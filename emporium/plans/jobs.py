@@ -1,10 +1,9 @@
 """One job per warehouse dataset: ``job(spark, data_dir, ...) -> DataFrame``.
 
-Each job reads the landing area in ``data_dir`` (feed tables, file listing and
-product catalog), builds the dataset through :class:`Warehouse`, and returns it
-with exactly its published columns. Nothing is collected; the caller decides
-whether to show, store or count the result. The stored, run-by-run pipeline
-lives in :mod:`emporium.streaming` and writes these same datasets.
+Each job brings the stored warehouse of the landing area in ``data_dir`` up to date
+(see :class:`Warehouse`), builds the dataset from its tables, and returns it with
+exactly its published columns. Nothing is collected; the caller decides whether to
+show, store or count the result.
 """
 
 from __future__ import annotations
@@ -12,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import analytics, audit, gold, quality, reports, scd, sketches, synth
-from emporium.operators.cleaning import SILVER_COLUMNS
+from emporium.operators.cleaning import LINE_POSITION, SILVER_COLUMNS
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.entities import ENTITIES
 from emporium.sources.landing import read_table
 from emporium.streaming.frequencies import ProductFrequencies
-from emporium.sources.json_lines import quoted
 from emporium.streaming.refresh import StoredWarehouse
 
 DIM_COLUMNS = SILVER_COLUMNS["customers"] + [scd.START, scd.END]
@@ -32,8 +30,7 @@ DEFAULT_LATE_DAYS = 7
 
 
 def _bronze(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    w = Warehouse(spark, data_dir)
-    return w.bronze(entity).select(*map(quoted, w.bronze_columns(entity)))
+    return Warehouse(spark, data_dir).bronze(entity).drop(LINE_POSITION)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +51,7 @@ def bronze_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescued_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line with rescued fields, and the rescued keys."""
     w = Warehouse(spark, data_dir)
-    return audit.rescued_lines({e: w.bronze(e, new_keys=[]) for e in ENTITIES})
+    return audit.rescued_lines({e: w.bronze(e) for e in ENTITIES})
 
 
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +63,7 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: lines, rescued and corrupt lines, pick-up delay."""
     w = Warehouse(spark, data_dir)
-    return audit.bronze_file_audit(w.files(), {e: w.bronze(e, new_keys=[]) for e in ENTITIES})
+    return audit.bronze_file_audit(w.files(), {e: w.bronze(e) for e in ENTITIES})
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +93,7 @@ def silver_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine: every landed line that silver drops, with the first failing rule."""
-    w = Warehouse(spark, data_dir)
-    return audit.rejected_rows({e: w.bronze(e, new_keys=[]) for e in ENTITIES})
+    return Warehouse(spark, data_dir).rejected_rows
 
 
 # -- keyed gold ----------------------------------------------------------------
@@ -314,7 +310,7 @@ def region_tier_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and amounts per sales channel (a key added to the feed later)."""
-    return analytics.channel_mix(Warehouse(spark, data_dir).bronze("orders", new_keys=["channel"]))
+    return analytics.channel_mix(Warehouse(spark, data_dir).bronze("orders"))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,8 +355,6 @@ def approx_product_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.frequent(0.01)
 
 
-
-
 # -- synthetic tables -----------------------------------------------------------------
 
 DEFAULT_SEED = 42

@@ -1,15 +1,9 @@
-"""The warehouse as one lazily built graph of DataFrames.
+"""Every warehouse dataset of one landing area, read from its stored tables.
 
-:class:`Warehouse` wires the layers together for one landing area:
-
-    landed lines -> bronze -> silver -> orders_current / line_items_current /
-    dim_customers -> gold aggregates -> reports and checks
-
-Nothing runs until an action is called on a result; each dataset is a plan
-that Catalyst optimises end to end (column pruning reaches the feed scans, and
-filters on stored columns reach the Parquet reader). The same operator
-functions back the stored pipeline in :mod:`emporium.streaming`, which writes
-these datasets as tables and maintains them run by run.
+:class:`Warehouse` first refreshes the stored warehouse, which loads only files that landed since the
+last refresh, and then reads the Parquet tables. Raw JSON is therefore parsed once, when it lands, and
+each dataset scans only the columns and row groups that it needs. One refresh of a landing area may run
+at a time.
 """
 
 from __future__ import annotations
@@ -18,89 +12,72 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import cleaning, gold, scd
-from emporium.sources import json_lines, landing
-from emporium.sources.entities import CUSTOMERS, ENTITIES, LINE_ITEMS, ORDERS, Entity
+from emporium.operators import scd
+from emporium.sources import landing
+from emporium.sources.entities import ENTITIES
+from emporium.streaming.refresh import StoredWarehouse
 
 
 class Warehouse:
-    """Batch view of every warehouse dataset over the landing area in ``data_dir``."""
+    """The stored tables of the landing area in ``data_dir``, brought up to date on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._new_keys: dict[str, list[str]] = {}
-
-    # -- landing and bronze -------------------------------------------------
-
-    def entity(self, name: str | Entity) -> Entity:
-        return name if isinstance(name, Entity) else ENTITIES[name]
 
-    def files(self, entity: str | Entity | None = None) -> DataFrame:
-        return landing.landing_files(self.spark, self.data_dir, None if entity is None else self.entity(entity))
+    @cached_property
+    def store(self) -> StoredWarehouse:
+        store = StoredWarehouse(self.spark, self.data_dir)
+        store.refresh()
+        return store
 
-    def landed(self, entity: str | Entity) -> DataFrame:
-        return landing.landed_lines(self.spark, self.data_dir, self.entity(entity))
+    # -- landing area --------------------------------------------------------
 
-    def new_keys(self, entity: str | Entity) -> list[str]:
-        e = self.entity(entity)
-        if e.name not in self._new_keys:
-            self._new_keys[e.name] = json_lines.discover_new_keys(landing.feed_lines(self.spark, self.data_dir, e), e)
-        return self._new_keys[e.name]
+    def files(self) -> DataFrame:
+        return landing.landing_files(self.spark, self.data_dir)
 
-    def bronze(self, entity: str | Entity, new_keys: list[str] | None = None) -> DataFrame:
-        """Bronze rows (published columns plus ``_line_number``).
+    def landed(self, entity: str) -> DataFrame:
+        """Raw lines of an entity with the facts of their files."""
+        return landing.landed_lines(self.spark, self.data_dir, ENTITIES[entity])
 
-        ``new_keys`` names the new-key columns to project; by default every new
-        key found in the feed (one extra light pass to find them). Datasets
-        that only read declared fields and rescue pass ``[]``.
-        """
-        e = self.entity(entity)
-        keys = self.new_keys(e) if new_keys is None else new_keys
-        return json_lines.parse_lines(self.landed(e), e, keys)
+    @cached_property
+    def product_catalog(self) -> DataFrame:
+        return landing.read_table(self.spark, self.data_dir, "product_catalog")
 
-    def bronze_columns(self, entity: str | Entity) -> list[str]:
-        e = self.entity(entity)
-        return json_lines.bronze_columns(e, self.new_keys(e))
+    # -- stored tables -------------------------------------------------------
 
-    # -- silver --------------------------------------------------------------
+    def bronze(self, entity: str) -> DataFrame:
+        """Bronze rows (published columns plus ``_line_number``)."""
+        return self.store.read(f"bronze_{entity}")
 
-    def silver(self, entity: str | Entity) -> DataFrame:
+    def silver(self, entity: str) -> DataFrame:
         """Silver rows (published columns plus ``_line_number``)."""
-        e = self.entity(entity)
-        bronze = json_lines.parse_lines(self.landed(e), e, [])
-        return cleaning.CLEANERS[e.name](bronze)
+        return self.store.read(f"silver_{entity}")
 
-    # -- keyed gold ----------------------------------------------------------
+    @cached_property
+    def rejected_rows(self) -> DataFrame:
+        return self.store.read("rejected_rows")
 
     @cached_property
     def orders_current(self) -> DataFrame:
-        return scd.latest_per_key(self.silver(ORDERS), "order_id")
+        return self.store.read("orders_current")
 
     @cached_property
     def line_items_current(self) -> DataFrame:
-        return scd.latest_per_key(self.silver(LINE_ITEMS), "line_item_id")
+        return self.store.read("line_items_current")
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return scd.history(self.silver(CUSTOMERS), "customer_id")
+        return self.store.read("dim_customers")
 
     @cached_property
     def customers_current(self) -> DataFrame:
         return scd.current_rows(self.dim_customers)
 
-    # -- aggregate gold ------------------------------------------------------
-
     @cached_property
     def daily_sales_summary(self) -> DataFrame:
-        return gold.daily_sales_summary(self.orders_current)
+        return self.store.read("daily_sales_summary")
 
     @cached_property
     def membership_metrics(self) -> DataFrame:
-        return gold.membership_metrics(self.customers_current, self.orders_current, self.line_items_current)
-
-    # -- reference data ------------------------------------------------------
-
-    @cached_property
-    def product_catalog(self) -> DataFrame:
-        return landing.read_table(self.spark, self.data_dir, "product_catalog")
+        return self.store.read("membership_metrics")

@@ -34,18 +34,15 @@ _DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def object_map_expr() -> Column:
     """``map<string, variant>`` of a line in column ``value`` that is one JSON object; NULL otherwise.
 
-    The parser stops after the first JSON value, so the line is parsed as the content of an array, which
-    must have one element. Text that itself closes that array would still hide what follows; only
-    lines where a bracket follows a brace are parsed once more, as the value of a key.
+    The parser stops after the first JSON value, so the line is parsed as the value of a key, where other
+    text behind it is an error. Only a brace that closes the outer object, or a comma and a further key,
+    would still hide what follows; lines that may have these must also parse as the one element of an array.
     """
     return F.expr(r"""
-        element_at(transform(
-            array(try_cast(try_parse_json(concat('[', value, ']')) AS array<map<string, variant>>)),
-            found -> CASE
-                WHEN size(found) = 1 AND NOT (
-                    regexp_like(value, '[}]\\s*[]]') AND try_parse_json(concat('{"line":', value, '}')) IS NULL
-                ) THEN found[0]
-            END), 1)""")
+        CASE WHEN NOT regexp_like(value, '[}]\\s*[},]')
+               OR size(try_cast(try_parse_json(concat('[', value, ']')) AS array<variant>)) = 1
+             THEN try_variant_get(try_parse_json(concat('{"line":', value, '}')), '$.line', 'map<string, variant>')
+        END""")
 
 
 def _typed_value(x: Column, t: Column, kind: str) -> tuple[Column, Column]:

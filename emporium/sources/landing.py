@@ -17,6 +17,8 @@ Both produce the same *landed lines* shape consumed by the ingest step:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -58,20 +60,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target, "file_path", "line_number")
 
 
-def feed_lines(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    """Raw lines of one entity's feed: ``file_path, line_number, value``."""
-    return spread(read_table(spark, data_dir, entity.feed_table).select("file_path", "line_number", "value"))
-
-
-def attach_listing(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Give every line the listing facts of its file.
+def attach_listing(lines: DataFrame, files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Give every line the listing facts of its file, and the ``carry`` columns of the listing.
 
     The listing is small next to the lines (one row per file); Catalyst
     broadcasts it when its size estimate is under the broadcast threshold and
     falls back to a sort-merge join when it is not.
     """
-    listing = files.select("file_path", "ingested_at", "file_modified_at", "file_size_bytes")
-    return lines.join(listing, "file_path", "inner").select(*LANDED_COLUMNS)
+    listing = files.select("file_path", "ingested_at", "file_modified_at", "file_size_bytes", *carry)
+    return lines.join(listing, "file_path", "inner").select(*LANDED_COLUMNS, *carry)
 
 
 def landed_lines(
@@ -80,6 +77,7 @@ def landed_lines(
     entity: Entity,
     files: DataFrame | None = None,
     paths: list[str] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Lines of the entity's landed files (all files, or those in ``files``).
 
@@ -91,7 +89,7 @@ def landed_lines(
     lines = read_table(spark, data_dir, entity.feed_table).select("file_path", "line_number", "value")
     if paths is not None:
         lines = lines.where(F.col("file_path").isin(paths))
-    return attach_listing(spread(lines), listing)
+    return attach_listing(spread(lines), listing, carry)
 
 
 def number_lines(raw: DataFrame) -> DataFrame:

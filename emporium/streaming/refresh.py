@@ -9,7 +9,8 @@ and each one:
 2. widens the bronze schema with JSON keys first seen in those files and
    appends their lines to ``bronze_<entity>/_batch=<n>`` (older folders keep
    their narrower schema and read the new columns as NULL);
-3. cleans the run's bronze rows into ``silver_<entity>/_batch=<n>``;
+3. cleans the run's bronze rows into ``silver_<entity>/_batch=<n>``, and lists the
+   lines that cleaning drops, with the reason, in ``rejected_rows/_batch=<n>``;
 4. folds the run's silver rows into the keyed gold tables, written as a new
    snapshot ``<table>/v=<n>`` from the previous snapshot plus the changes, so
    versions are ordered by their sequence, not by arrival;
@@ -21,7 +22,8 @@ A refresh may cover a backlog of several due runs at once; its outputs go to
 locations owned by its first run number n (``_batch=<n>``, ``v=<n>``) and rows
 keep their own ``_run``. Every output is written with overwrite and nothing is
 visible before the commit records, so a refresh killed at any point is simply
-redone under the same numbers; a refresh with nothing new writes nothing.
+redone under the same numbers; a refresh with nothing new writes nothing. The
+first refresh of an empty landing area writes empty tables.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import cleaning, gold, scd
+from emporium.operators import audit, cleaning, gold, scd
 from emporium.sources import json_lines, landing
 from emporium.sources.entities import CUSTOMERS, ENTITIES, Entity
 from emporium.streaming.storage import (
@@ -61,6 +63,8 @@ KEYED_CLUSTER = {"dim_customers": ("customer_id",), "orders_current": ("order_da
                  "line_items_current": ("order_id",)}
 AGGREGATE_CLUSTER = {"daily_sales_summary": ("order_date",), "membership_metrics": ("membership_level",)}
 FILES_TABLE = "_files"
+REJECTED_TABLE = "rejected_rows"
+REJECTED_COLUMNS = ("entity", "file_path", "line_number", "reason")
 # Largest number of new files whose paths are pushed into the feed scans.
 PUSHDOWN_FILES = 1000
 
@@ -126,6 +130,8 @@ class StoredWarehouse:
             entity = dataset.removeprefix("silver_")
             cols = cleaning.SILVER_COLUMNS[entity] + [cleaning.LINE_POSITION]
             return read_batches(self.spark, self.table_path(dataset), batches, cols)
+        if dataset == REJECTED_TABLE:
+            return read_batches(self.spark, self.table_path(dataset), batches, REJECTED_COLUMNS)
         version = payload["versions"].get(dataset)
         if version is None:
             return None
@@ -174,7 +180,9 @@ class StoredWarehouse:
         # One row per due run with new files: the emptiness check and the run list.
         runs = sorted(r["_run"] for r in files.select("_run").distinct().collect())
         if not runs:
-            return []
+            if next_run > 0 or cutoffs[-1] is not None:
+                return []
+            runs = [next_run]
         # A short list of new files is also pushed into the feed scans; a long
         # backlog relies on the join alone.
         paths = [r["file_path"] for r in files.select("file_path").limit(PUSHDOWN_FILES + 1).collect()]
@@ -183,9 +191,7 @@ class StoredWarehouse:
         lines = {}
         for e in self.entities:
             picked = files.where(F.col("entity") == e.name)
-            lines[e.name] = landing.landed_lines(self.spark, self.data_dir, e, picked, pushed).join(
-                picked.select("file_path", "_run"), "file_path"
-            )
+            lines[e.name] = landing.landed_lines(self.spark, self.data_dir, e, picked, pushed, carry=["_run"])
         new_keys = dict(payload["new_keys"])
         discovered = _discover_keys(lines, self.entities, new_keys)
         for e in self.entities:
@@ -204,6 +210,7 @@ class StoredWarehouse:
             for e in self.entities:
                 silver = cleaning.CLEANERS[e.name](run_bronze[e.name], carry=["_run"])
                 write_batch(silver, self.table_path(SILVER[e.name]), batch, e.silver_cluster)
+            write_batch(audit.rejected_rows(run_bronze), self.table_path(REJECTED_TABLE), batch)
 
         if "keyed" in self.stages:
             for e in self.entities:

@@ -102,3 +102,11 @@ def test_new_keys_widen_schema_without_rewriting(spark, fresh_root):
     assert "channel" not in spark.read.parquet(first_folder).columns
     rows = {r["order_id"]: r["channel"] for r in store.read("bronze_orders").collect()}
     assert rows == {"O1": None, "O2": "web"}
+
+
+def test_empty_landing_area_gives_empty_tables(spark, fresh_root):
+    landing = build_landing([])
+    store = StoredWarehouse(spark, landing)
+    assert store.refresh() == [0]
+    assert store.refresh() == []
+    assert all(store.read(name).count() == 0 for name in (*DATASETS, "rejected_rows"))
