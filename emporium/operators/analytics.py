@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.calendar import month_start_date
+from emporium.functions.calendar import month_start_date, utc_date
 from emporium.functions.rounding import div_round_half_up
 from emporium.operators import scd
 from emporium.operators.gold import count_where, status_is
 from emporium.operators.joins import bounded_broadcast
+from emporium.sources.entities import AT_RISK_STATUSES, REALIZED_STATUSES
 
 
 def daily_sales_by_region(orders_current: DataFrame, customers_current: DataFrame) -> DataFrame:
@@ -204,3 +205,105 @@ def customer_cohorts(orders_current: DataFrame) -> DataFrame:
         F.sum("_orders").cast("bigint").alias("orders"),
         F.sum("_revenue").cast("decimal(22,2)").alias("revenue"),
     )
+
+
+def order_line_mart(
+    line_items_current: DataFrame, orders_current: DataFrame, dim_customers: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Every current line item with its order, its product's category and the customer's tier and region then.
+
+    "Then" is the moment the order's current state landed. Customer versions are looked up once for each
+    (customer, landing time), so a customer that owns a large share of all orders is no hot join key.
+    """
+    landings = orders_current.select("customer_id", "_ingested_at").distinct()
+    versions = dim_customers.select(
+        F.col("customer_id").alias("_cid"), "membership_level", "region", scd.START, scd.END
+    )
+    valid = (
+        (landings["customer_id"] == versions["_cid"])
+        & (versions[scd.START] <= landings["_ingested_at"])
+        & (versions[scd.END].isNull() | (landings["_ingested_at"] < versions[scd.END]))
+    )
+    known = landings.join(versions, valid).select("customer_id", "_ingested_at", "membership_level", "region")
+    orders = orders_current.select("order_id", "customer_id", "order_date", "status", "_ingested_at").join(
+        known, ["customer_id", "_ingested_at"], "left"
+    )
+    lines = line_items_current.select("line_item_id", "order_id", "product_name", "quantity", "unit_price", "line_total")
+    return (
+        lines.join(orders.drop("_ingested_at"), "order_id", "left")
+        .join(bounded_broadcast(catalog.select("product_name", "category")), "product_name", "left")
+        .select(
+            "line_item_id", "order_id", "customer_id", "order_date", "status", "membership_level", "region",
+            "product_name", "category", "quantity", "unit_price", "line_total",
+        )
+    )
+
+
+def products_bought_together(line_items_current: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with the orders holding both and the pair's lift.
+
+    Lift compares those orders with the number expected if products were bought independently. Products are
+    told apart by their exact names, and a product counts once in an order.
+    """
+    baskets = line_items_current.select("order_id", "product_name").distinct()
+    pairs = (
+        baskets.withColumnRenamed("product_name", "product_a")
+        .join(baskets.withColumnRenamed("product_name", "product_b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    holding = baskets.groupBy("product_name").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    all_baskets = line_items_current.agg(F.count_distinct("order_id").cast("double")).scalar()
+    return (
+        pairs.join(holding.select(F.col("product_name").alias("product_a"), F.col("n").alias("_a")), "product_a")
+        .join(holding.select(F.col("product_name").alias("product_b"), F.col("n").alias("_b")), "product_b")
+        .select("product_a", "product_b", "orders", (F.col("orders") * all_baskets / (F.col("_a") * F.col("_b"))).alias("lift"))
+    )
+
+
+def revenue_restatement(silver_orders: DataFrame) -> DataFrame:
+    """Revenue per order month as it stood at the start of each later calendar month.
+
+    A state of an order counts from the first month start after it landed until the first one after its next
+    state landed. Each state is therefore added once and taken off at most once, and the figures of a month
+    start are running sums of these changes; orders are never repeated for every month start.
+    """
+    def next_month(landed):
+        return F.add_months(month_start_date(utc_date(landed)), 1)
+
+    by_sequence = Window.partitionBy("order_id").orderBy(*scd.SEQUENCE)
+    states = silver_orders.select(
+        month_start_date(F.col("order_date")).alias("order_month"), "total_amount", "status",
+        next_month(F.col("_ingested_at")).alias("enters"),
+        next_month(F.lead("_ingested_at").over(by_sequence)).alias("leaves"),
+    ).where("leaves IS NULL OR enters < leaves")
+    moves = F.array(
+        F.struct(F.col("enters").alias("as_of"), F.lit(1).alias("sign")),
+        F.struct(F.col("leaves").alias("as_of"), F.lit(-1).alias("sign")),
+    )
+    amount = F.col("total_amount") * F.col("sign")
+    changes = (
+        states.select("order_month", "total_amount", "status", F.inline(moves))
+        .where("as_of IS NOT NULL")
+        .groupBy("order_month", "as_of")
+        .agg(
+            F.sum("sign").alias("orders"),
+            F.sum(amount).alias("total_revenue"),
+            F.sum(F.when(status_is(*REALIZED_STATUSES), amount).otherwise(0)).alias("realized_revenue"),
+            F.sum(F.when(status_is(*AT_RISK_STATUSES), amount).otherwise(0)).alias("at_risk_revenue"),
+        )
+    )
+    # From here on there is at most one row per pair of calendar months.
+    by_date = Window.partitionBy("order_month").orderBy("as_of")
+    until = F.coalesce(
+        F.add_months(F.lead("as_of").over(by_date), -1), F.max("as_of").over(Window.partitionBy())
+    )
+    money = ("total_revenue", "realized_revenue", "at_risk_revenue")
+    standing = changes.select(
+        "order_month", "as_of", until.alias("until"), F.sum("orders").over(by_date).alias("orders"),
+        *[F.sum(c).over(by_date).cast("decimal(22,2)").alias(c) for c in money],
+    )
+    return standing.where("orders > 0").select(
+        "order_month", F.explode(F.expr("sequence(as_of, until, INTERVAL 1 MONTH)")).alias("as_of"), "orders", *money
+    )

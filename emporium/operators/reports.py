@@ -8,12 +8,14 @@ reports break ties on their label so that the order is stable.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from emporium.functions.calendar import month_start_ts
+from emporium.functions.calendar import month_start_ts, utc_date
 from emporium.functions.rounding import div_round_half_up
 from emporium.operators.gold import count_where, status_is, sum_where
 from emporium.sources.entities import AT_RISK_STATUSES, REALIZED_STATUSES
@@ -203,3 +205,17 @@ def revenue_forecast(daily: DataFrame, as_of: date | str | None = None, horizon:
         .orderBy(F.col("month").asc_nulls_last(), F.col("_order"))
         .drop("_order")
     )
+
+
+def long_form(report: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per row and numeric column of a report: row_key, measure, value; NULL numbers give none.
+
+    ``row_key`` joins the values of ``keys`` by a space, dates as YYYY-MM-DD; a report of one row has ``all``.
+    """
+    types = {f.name: f.dataType for f in report.schema}
+    names = [utc_date(F.col(k)).cast("string") if isinstance(types[k], T.TimestampType) else F.col(k).cast("string") for k in keys]
+    measures = [c for c, t in types.items() if isinstance(t, T.NumericType) and c not in keys]
+    return report.select(
+        (F.concat_ws(" ", *names) if names else F.lit("all")).alias("row_key"),
+        *[F.col(c).cast("double").alias(c) for c in measures],
+    ).unpivot("row_key", measures, "measure", "value").where("value IS NOT NULL")

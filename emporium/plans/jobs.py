@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, audit, gold, quality, reports, scd, sketches, synth
+from emporium.operators import analytics, audit, forecast, gold, quality, reports, scd, sketches, synth
 from emporium.operators.cleaning import LINE_POSITION, SILVER_COLUMNS
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.entities import ENTITIES
@@ -355,6 +355,24 @@ def approx_product_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.frequent(0.01)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of products sold together in an order, with their orders and lift, for cross-selling."""
+    return analytics.products_bought_together(Warehouse(spark, data_dir).line_items_current)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each order month as it stood at the start of every later month."""
+    return analytics.revenue_restatement(Warehouse(spark, data_dir).silver("orders"))
+
+
+def customer_order_forecast(
+    spark: SparkSession, data_dir: str, cutoff: str = "2025-12-09", horizon: int = 90
+) -> DataFrame:
+    """Expected orders of each customer in the ``horizon`` days from ``cutoff``, beside those that came."""
+    w = Warehouse(spark, data_dir)
+    return forecast.customer_order_forecast(w.dim_customers, w.silver("orders"), w.orders_current, cutoff, horizon)
+
+
 # -- synthetic tables -----------------------------------------------------------------
 
 DEFAULT_SEED = 42

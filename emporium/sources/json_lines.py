@@ -45,7 +45,7 @@ def object_map_expr() -> Column:
         END""")
 
 
-def _typed_value(x: Column, t: Column, kind: str) -> tuple[Column, Column]:
+def typed_value(x: Column, t: Column, kind: str) -> tuple[Column, Column]:
     """Typed value of a declared field and a flag telling that it did not convert.
 
     ``x`` is the field's VARIANT value (NULL when the key is missing) and ``t``
@@ -159,7 +159,7 @@ def parse_lines(lines: DataFrame, entity: Entity, new_keys: Sequence[str], carry
     typed: dict[str, Column] = {}
     bad: dict[str, Column] = {}
     for field, kind in entity.declared:
-        typed[field], bad[field] = _typed_value(F.col(f"_x_{field}"), F.col(f"_t_{field}"), kind)
+        typed[field], bad[field] = typed_value(F.col(f"_x_{field}"), F.col(f"_t_{field}"), kind)
     staged = with_kinds.select("*", *[b.alias(f"_bad_{f}") for f, b in bad.items()])
 
     def rescued_pred(k: Column, _x: Column) -> Column:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import reports, scd
+from emporium.operators import analytics, repair, reports, scd
 from emporium.plans.warehouse import Warehouse
+from emporium.sources.entities import ENTITIES
+from emporium.streaming.derived import derived_table
 from emporium.streaming.refresh import DATASETS, KEYED_CLUSTER, StoredWarehouse, distinct_cutoffs
 from emporium.streaming.storage import warehouse_root
 
@@ -19,6 +21,12 @@ REPORTS = (
     "kpi_summary", "daily_trend", "monthly_breakdown", "by_status", "membership_data",
     "top_products", "by_region", "order_tiers", "revenue_forecast",
 )
+#: Columns that name a row of each report dataset.
+REPORT_KEYS = {
+    "kpi_summary": (), "daily_trend": ("order_date",), "monthly_breakdown": ("month",), "by_status": ("status",),
+    "membership_data": ("membership_level",), "top_products": ("product_name",), "by_region": ("region",),
+    "order_tiers": ("order_value_tier",), "revenue_forecast": ("month", "series_type"),
+}
 DEFAULT_FORECAST_AS_OF = "2026-03-09"
 
 
@@ -85,19 +93,13 @@ def gold_snapshot(store: StoredWarehouse) -> dict[str, DataFrame]:
     return tables
 
 
-def executive_dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_FORECAST_AS_OF) -> DataFrame:
-    """Refresh the stored warehouse, then compute the nine report datasets from one gold snapshot.
-
-    Reports read the gold tables by their bare names; the names resolve to the
-    stored snapshot chosen once, so all nine see the same state. Returns the
-    row count of each dataset.
-    """
-    store = StoredWarehouse(spark, data_dir)
-    store.refresh()
+def report_datasets(store: StoredWarehouse, as_of: str) -> dict[str, DataFrame]:
+    """The nine report datasets, all computed from one committed state of the gold tables."""
+    spark = store.spark
     gold_snapshot(store)
     orders = spark.table("orders_current")
     daily = spark.table("daily_sales_summary")
-    datasets = {
+    return {
         "kpi_summary": reports.kpi_summary(orders),
         "daily_trend": reports.daily_trend(daily),
         "monthly_breakdown": reports.monthly_breakdown(daily),
@@ -108,6 +110,18 @@ def executive_dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
         "order_tiers": reports.order_tiers(orders),
         "revenue_forecast": reports.revenue_forecast(daily, as_of),
     }
+
+
+def executive_dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_FORECAST_AS_OF) -> DataFrame:
+    """Refresh the stored warehouse, then compute the nine report datasets from one gold snapshot.
+
+    Reports read the gold tables by their bare names; the names resolve to the
+    stored snapshot chosen once, so all nine see the same state. Returns the
+    row count of each dataset.
+    """
+    store = StoredWarehouse(spark, data_dir)
+    store.refresh()
+    datasets = report_datasets(store, as_of)
     out = None
     for name in REPORTS:
         part = datasets[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
@@ -115,6 +129,55 @@ def executive_dashboard(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return out
 
 
+def executive_report_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_FORECAST_AS_OF) -> DataFrame:
+    """The figures of all nine report datasets as one long table: dataset, row_key, measure, value.
+
+    Each dataset is stored as a table of its own, from one state of gold, and read from there until the
+    warehouse changes.
+    """
+    store = StoredWarehouse(spark, data_dir)
+    store.refresh()
+    out = None
+    for name, df in report_datasets(store, as_of).items():
+        stored = derived_table(store, f"report_{name}", lambda df=df: df, inputs=as_of)
+        part = reports.long_form(stored, REPORT_KEYS[name]).select(F.lit(name).alias("dataset"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def order_line_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored wide sales table: current line items with order, category and the customer's tier and region then."""
+    w = Warehouse(spark, data_dir)
+    catalog = w.product_catalog.select("product_name", "category")
+    content = catalog.agg(F.sum(F.xxhash64("product_name", "category").cast("decimal(38,0)"))).first()[0]
+    return derived_table(
+        w.store, "order_line_mart",
+        lambda: analytics.order_line_mart(w.line_items_current, w.orders_current, w.dim_customers, catalog),
+        cluster_by=("order_date",), inputs=str(content),
+    )
+
+
+def repair_rescued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line with rescued fields: whether it could be repaired, and whether it now is its key's current state.
+
+    Repaired rows are stored as ``repaired_<entity>``, apart from the clean tables, which stay as they are.
+    """
+    w = Warehouse(spark, data_dir)
+    current = {"customers": w.customers_current, "orders": w.orders_current, "line_items": w.line_items_current}
+    out = None
+    for name, entity in ENTITIES.items():
+        lines = repair.repaired_lines(w.bronze(name), entity)
+        repaired = derived_table(w.store, f"repaired_{name}", lambda x=lines, e=entity: repair.clean_repaired(x, e))
+        newest = repair.now_current(repaired, current[name], entity.key).withColumn("_newest", F.lit(True))
+        part = lines.join(newest, ["_source_file", "_line_number"], "left").select(
+            F.lit(name).alias("entity"), F.col("_source_file").alias("file_path"),
+            F.col("_line_number").alias("line_number"), "outcome",
+            F.coalesce("_newest", F.lit(False)).alias("is_current"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export current orders as a JSON-lines folder (replacing earlier output) and read it back with inferred types."""
     folder = f"{warehouse_root(spark, data_dir)}/exports/orders_current_json"
