@@ -8,8 +8,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from emporium.sources.entities import ORDERS
-from emporium.streaming.directory import clean_stream, ingest_directory
+from emporium.operators import scd
+from emporium.operators.scd import END, START
+from emporium.plans.generate import generate_retail_data
+from emporium.sources.entities import ENTITIES
+from emporium.streaming.directory import land_folders
+from emporium.streaming.keyed import KeyedTable
+from emporium.streaming.refresh import StoredWarehouse
 
 
 def _write(folder: str, name: str, lines: list) -> None:
@@ -25,49 +30,82 @@ def test_each_file_once_with_new_keys_and_restart(spark):
     # Invented order records for the test.
     order = {"order_id": "O1", "customer_id": "C1", "order_date": "2025-04-01", "total_amount": 10.5, "status": "Pending"}
     _write(landing, "orders_1.json", [order, dict(order, order_id="O2", total_amount="oops"), '{"order_id":"O3"'])
-    bronze, ckpt = os.path.join(base, "bronze"), os.path.join(base, "ckpt")
+    area = os.path.join(base, "area")
 
-    ingest_directory(spark, landing, ORDERS, bronze, ckpt)
-    first = spark.read.parquet(bronze)
+    def run() -> StoredWarehouse:
+        land_folders(spark, {"orders": landing}, area)
+        store = StoredWarehouse(spark, area)
+        store.refresh()
+        return store
+
+    first = run().read("bronze_orders")
     assert first.count() == 3
-    rows = {r["line_number"]: r for r in first.select("order_id", "_rescued_data", "_line_number").withColumnRenamed(
-        "_line_number", "line_number").collect()}
-    assert rows[1]["_rescued_data"] is None
-    assert rows[2]["_rescued_data"] == '{"total_amount":"oops"}'
-    assert rows[3]["_rescued_data"].startswith('{"_corrupt_record":')
+    rows = {r["_line_number"]: r["_rescued_data"] for r in first.collect()}
+    assert rows[1] is None
+    assert rows[2] == '{"total_amount":"oops"}'
+    assert rows[3].startswith('{"_corrupt_record":')
 
     _write(landing, "orders_2.json", [dict(order, order_id="O4", channel="web")])
-    ingest_directory(spark, landing, ORDERS, bronze, ckpt)
-    ingest_directory(spark, landing, ORDERS, bronze, ckpt)
-    after = spark.read.option("mergeSchema", "true").parquet(bronze)
+    # Backfilled files carry old modification times.
+    os.utime(os.path.join(landing, "orders_2.json"), (1_600_000_000, 1_600_000_000))
+    run()
+    after = run().read("bronze_orders")
     assert after.count() == 4
     assert {r["order_id"]: r["channel"] for r in after.where(F.col("order_id").isNotNull()).collect()} == {
         "O1": None, "O2": None, "O4": "web"}
+    assert sorted(r["order_id"] for r in run().read("silver_orders").collect()) == ["O1", "O4"]
+
 
-    silver = os.path.join(base, "silver")
-    clean_stream(spark, ORDERS, bronze, silver, os.path.join(base, "ckpt_silver"))
-    assert sorted(r["order_id"] for r in spark.read.parquet(silver).collect()) == ["O1", "O4"]
+def test_batch_repeated_after_a_crash_adds_nothing(spark):
+    base = tempfile.mkdtemp(prefix="emporium-replay-")
+    landing, area = os.path.join(base, "landing"), os.path.join(base, "area")
+    os.makedirs(landing)
+    # An invented order record for the test.
+    _write(landing, "orders 1+.json", [
+        {"order_id": "O1", "customer_id": "C1", "order_date": "2025-04-01", "total_amount": 10.5, "status": "Pending"}])
+    for _ in range(2):
+        land_folders(spark, {"orders": landing}, area, root=base)
+        store = StoredWarehouse(spark, area)
+        store.refresh()
+        # Without its commit record, the stream takes the batch for unfinished and repeats it.
+        os.remove(os.path.join(area, "_progress", "orders", "commits", "0"))
+        os.remove(os.path.join(area, "_progress", "orders", "commits", ".0.crc"))
+    for table in ("bronze_orders", "silver_orders", "orders_current"):
+        assert [r["_source_file"] for r in store.read(table).collect()] == ["/landing/orders 1+.json"]
+
+
+def test_generated_folders_become_a_consistent_warehouse(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="emporium-generated-")
+    generate_retail_data(spark, sf0001, n_customers=200, n_orders=500, output=f"{base}/files")
+    land_folders(spark, {e: f"{base}/files/{e}" for e in ENTITIES}, f"{base}/area")
+    store = StoredWarehouse(spark, f"{base}/area")
+    store.refresh()
+    customers, orders = scd.current_rows(store.read("dim_customers")), store.read("orders_current")
+    items = store.read("line_items_current")
+    assert (customers.count(), orders.count()) == (200, 500)
+    assert orders.join(customers, "customer_id", "left_anti").count() == 0
+    assert items.join(orders, "order_id", "left_anti").count() == 0
+    totals = items.groupBy("order_id").agg(F.sum("line_total").alias("lines"))
+    assert orders.join(totals, "order_id").where("lines = total_amount").count() == 500
 
 
 def test_folder_to_history_by_streams(spark):
-    from emporium.operators.scd import END, START
-    from emporium.sources.entities import CUSTOMERS
-    from emporium.streaming.keyed import KeyedTable
-
     base = tempfile.mkdtemp(prefix="emporium-stream-scd-")
     landing = os.path.join(base, "landing")
     os.makedirs(landing)
     # Invented customer records for the test.
     row = {"customer_id": "C1", "name": "Ada", "email": "a@x.io", "membership_level": "Bronze", "region": "West"}
     _write(landing, "customers_1.json", [row, dict(row, customer_id="C2")])
-    bronze, silver = os.path.join(base, "bronze"), os.path.join(base, "silver")
+    area = os.path.join(base, "area")
     table = KeyedTable(spark, os.path.join(base, "dim"), "customer_id", history=True)
 
     def run_all():
-        ingest_directory(spark, landing, CUSTOMERS, bronze, os.path.join(base, "ckpt_b"))
-        clean_stream(spark, CUSTOMERS, bronze, silver, os.path.join(base, "ckpt_s"))
+        land_folders(spark, {"customers": landing}, area)
+        store = StoredWarehouse(spark, area, stages=("bronze", "silver"))
+        store.refresh()
+        silver = store.table_path("silver_customers")
         changes = spark.readStream.schema(spark.read.parquet(silver).schema).parquet(silver)
-        table.follow(changes.drop("_batch"), os.path.join(base, "ckpt_k"))
+        table.follow(changes.drop("_batch", "_run"), os.path.join(base, "ckpt_k"))
 
     run_all()
     _write(landing, "customers_2.json", [dict(row, membership_level="Gold")])
