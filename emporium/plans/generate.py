@@ -72,7 +72,8 @@ def generate_retail_data(
 
     ``data_dir`` supplies the product catalog; ``output`` defaults to a folder
     under the stored warehouse. Raises when a generated set has orphans or an
-    order total that disagrees with its lines.
+    order total that disagrees with its lines. The tier mix and the orders per tier are written beside the
+    data, in ``validation``.
     """
     root = warehouse_root(spark, data_dir)
     out = output or f"{root}/generated"
@@ -100,6 +101,8 @@ def generate_retail_data(
         for check in ("orphan_orders", "orphan_line_items", "unreconciled_orders"):
             if report[check].limit(1).count() > 0:
                 raise ValueError(f"generated data failed validation: {check}")
+        for summary in ("tier_mix", "orders_per_tier"):
+            report[summary].write.mode("overwrite").json(f"{out}/validation/{summary}")
         parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("entity"), "rows")
                  for name, df in written.items()]
         return parts[0].unionByName(parts[1]).unionByName(parts[2])

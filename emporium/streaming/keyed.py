@@ -1,36 +1,32 @@
 """A keyed gold table maintained batch by batch, without MERGE.
 
-Stored Parquet cannot update rows in place, so every applied batch of changes
-writes a new snapshot ``<path>/v=<n>`` computed from snapshot ``n-1`` plus the
-changes, then commits ``n`` to the table's progress log. Because versions of a
-key are ordered by their sequence columns and never by arrival:
-
-- batches may arrive in any order, late ones included, and the table always
-  equals the one-shot result over all rows applied so far;
-- applying a batch again changes nothing (the same rows resolve to the same
-  versions);
-- a job killed mid-batch leaves snapshot ``n`` uncommitted; the next apply
-  rewrites it from the same committed snapshot ``n-1``.
-
-Commit records are written in order on a background thread while the next
-batch is folded: snapshot ``n`` is complete before its record is queued and
-contains every earlier batch, so a record lost in a crash only means batch
-``n`` is applied again on restart. :meth:`flush` waits for queued records.
-
-``history=True`` keeps SCD type 2 history (a late version splits the interval
-it falls into); otherwise the table keeps the latest row per key (SCD type 1).
+Stored Parquet cannot update rows in place, so a batch of changes is appended to ``<path>/changes/_batch=<n>`` and
+versions are resolved when the table is read. Every ``COMPACT_EVERY`` batches the resolved table is written as a
+snapshot ``<path>/v=<n>``, from which later reads start; the cost of a batch thus follows its size, not the table's.
+Because versions of a key are ordered by their sequence columns and never by arrival:
+
+- batches may arrive in any order, late ones included, and the table always equals the one-shot result over all
+  rows applied so far;
+- applying a batch again changes nothing (the same rows resolve to the same versions).
+
+Each batch is committed to the table's progress log before the next one starts. A job killed midway leaves at most
+one folder without a record, which the next batch replaces.
+
+``history=True`` keeps SCD type 2 history (a late version splits the interval it falls into); otherwise the table
+keeps the latest row per key (SCD type 1).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from emporium.operators import scd
-from emporium.streaming.storage import ProgressLog, read_parquet_or_none
+from emporium.streaming.storage import ProgressLog, batch_path, overwrite
+
+COMPACT_EVERY = 50
 
 
 class KeyedTable:
@@ -50,52 +46,44 @@ class KeyedTable:
         self.history = history
         self.cluster_by = tuple(cluster_by)
         self.log = ProgressLog(spark, f"{self.path}/_progress")
-        last = self.log.last()
-        self._version = None if last is None else last[0]
-        self._schema = None
-        self._committer = ThreadPoolExecutor(max_workers=1)
-        self._pending: list[Future] = []
 
     @property
     def version(self) -> int | None:
-        """Last committed snapshot number (None before the first batch)."""
-        return self._version
+        """Number of the last committed batch (None before the first)."""
+        last = self.log.last()
+        return None if last is None else last[0]
+
+    def applied(self) -> set[str]:
+        """Names of the committed batches that were given one."""
+        return {record["name"] for _, record in self.log.records() if record["name"]}
 
     def read(self) -> DataFrame | None:
-        if self._version is None:
-            return None
-        if self._schema is not None:
-            return self.spark.read.schema(self._schema).parquet(f"{self.path}/v={self._version}")
-        df = read_parquet_or_none(self.spark, f"{self.path}/v={self._version}")
-        self._schema = None if df is None else df.schema
-        return df
-
-    def fold(self, previous: DataFrame | None, changes: DataFrame) -> DataFrame:
-        """The table after applying ``changes`` to ``previous``."""
-        if self.history:
-            base = changes if previous is None else previous.drop(scd.START, scd.END).unionByName(changes)
-            return scd.history(base, self.key)
-        base = changes if previous is None else previous.unionByName(changes)
-        return scd.latest_per_key(base, self.key)
-
-    def apply(self, changes: DataFrame) -> int:
-        """Apply one batch of change rows; returns the committed snapshot number."""
-        n = 0 if self._version is None else self._version + 1
-        table = self.fold(self.read(), changes)
-        if self.cluster_by:
-            table = table.sortWithinPartitions(*self.cluster_by)
-        table.write.mode("overwrite").parquet(f"{self.path}/v={n}")
-        self._pending = [f for f in self._pending if not f.done() or f.result() is not None]
-        self._pending.append(self._committer.submit(self.log.commit, n, {"version": n}))
-        self._version = n
-        self._schema = table.schema
-        return n
-
-    def flush(self) -> None:
-        """Wait until every applied batch has its commit record (re-raising a failed write)."""
-        for f in self._pending:
-            f.result()
-        self._pending = []
+        """The table as of the last committed batch."""
+        last = self.log.last()
+        return None if last is None else self._resolved(last[0], last[1]["snapshot"])
+
+    def _resolved(self, batch: int, snapshot: int | None) -> DataFrame:
+        """The snapshot with the batches after it, up to ``batch``."""
+        first = 0 if snapshot is None else snapshot + 1
+        recent = [batch_path(f"{self.path}/changes", n) for n in range(first, batch + 1)]
+        stored = None if snapshot is None else self.spark.read.parquet(f"{self.path}/v={snapshot}")
+        if not recent:
+            return stored
+        rows = self.spark.read.parquet(*recent)
+        if stored is not None:
+            rows = stored.drop(scd.START, scd.END).unionByName(rows)
+        return scd.history(rows, self.key) if self.history else scd.latest_per_key(rows, self.key)
+
+    def apply(self, changes: DataFrame, name: str = "") -> int:
+        """Apply one batch of change rows; returns its number. A ``name`` lets a resumed job find it in :meth:`applied`."""
+        last = self.log.last()
+        batch, snapshot = (0, None) if last is None else (last[0] + 1, last[1]["snapshot"])
+        changes.write.mode("overwrite").parquet(batch_path(f"{self.path}/changes", batch))
+        if batch - (-1 if snapshot is None else snapshot) >= COMPACT_EVERY:
+            overwrite(self._resolved(batch, snapshot), f"{self.path}/v={batch}", self.cluster_by)
+            snapshot = batch
+        self.log.commit(batch, {"snapshot": snapshot, "name": name})
+        return batch
 
     def follow(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Apply a streaming DataFrame of change rows micro-batch by micro-batch.
@@ -105,7 +93,7 @@ class KeyedTable:
         table as it was.
         """
         writer = (
-            changes.writeStream.foreachBatch(lambda batch, _batch_id: (self.apply(batch), self.flush()))
+            changes.writeStream.foreachBatch(lambda batch, _batch_id: self.apply(batch))
             .option("checkpointLocation", checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,70 +1,65 @@
-"""Replay schedules that feed the keyed-table maintainer out of order.
+"""Keyed tables maintained from the change stream in the order that changes are delivered, late ones included.
 
-Each function splits the silver change rows of a landing area into batches
-grouped by ``_ingested_at``, orders the batches deliberately (late batches
-last, or newest first), applies one batch a second time, and returns the
-stored table the library maintained batch by batch.
+Clean rows are split once by the time they were ingested, and each batch is then applied on its own. The tables
+and their progress lie in the warehouse's folder: a stopped job goes on with the first batch not yet committed, and
+a job with nothing new applies nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.operators.scd import END, START
 from emporium.plans.warehouse import Warehouse
 from emporium.streaming.keyed import KeyedTable
-from emporium.streaming.storage import checkpoint_root, warehouse_root
+from emporium.streaming.storage import warehouse_root
 
+AGAIN = "again"
 
-def _batches(silver: DataFrame, newest_first: bool, backfill_last: bool) -> list[tuple[bool, object]]:
-    kind = F.col("_source_file").contains("backfill") if backfill_last else F.lit(False)
-    keys = silver.select(kind.alias("late"), "_ingested_at").distinct().collect()
-    ordered = sorted(((r["late"], r["_ingested_at"]) for r in keys), key=lambda k: (k[0], k[1]), reverse=False)
-    if newest_first:
-        ordered = sorted(ordered, key=lambda k: k[1], reverse=True)
-    return ordered
 
+def apply_in_order(table: KeyedTable, rows: DataFrame, position: Column) -> None:
+    """Apply the batches of ``rows``, one for each ``position``, in ascending order, then the middle one again.
 
-def _replay(table: KeyedTable, silver: DataFrame, batches, backfill_last: bool) -> None:
-    kind = F.col("_source_file").contains("backfill") if backfill_last else F.lit(False)
-    for late, ts in batches:
-        table.apply(silver.where((kind == F.lit(late)) & (F.col("_ingested_at") == F.lit(ts))))
-    # One batch delivered twice: the middle one.
-    late, ts = batches[len(batches) // 2]
-    table.apply(silver.where((kind == F.lit(late)) & (F.col("_ingested_at") == F.lit(ts))))
-    table.flush()
+    Batches that an earlier run committed are passed over.
+    """
+    applied = table.applied()
+    placed = rows.withColumn("_position", position)
+    # One value for each scheduled run.
+    order = sorted(r["_position"] for r in placed.select("_position").distinct().collect())
+    waiting = [p for p in order if str(p) not in applied]
+    repeat = [order[len(order) // 2]] if order and AGAIN not in applied else []
+    if not waiting and not repeat:
+        return
+    split = f"{table.path}/split"
+    needed = placed.where(F.col("_position").isin(waiting + repeat)).hint("rebalance", "_position")
+    needed.write.mode("overwrite").partitionBy("_position").parquet(split)
+    for p, name in [(p, str(p)) for p in waiting] + [(p, AGAIN) for p in repeat]:
+        table.apply(table.spark.read.schema(rows.schema).parquet(f"{split}/_position={p}"), name)
 
 
-def scd1_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current orders and line items maintained batch by batch: daily batches, then late ones, then a replay."""
-    checkpoint_root(spark)
-    w = Warehouse(spark, sf_dir)
-    home = f"{warehouse_root(spark, sf_dir)}/scd1_incremental/{uuid.uuid4().hex}"
-    orders = w.silver("orders").checkpoint()
-    items = w.silver("line_items").checkpoint()
-    tables = {
-        "orders": KeyedTable(spark, f"{home}/orders_current", "order_id", cluster_by=("order_date", "status")),
-        "line_items": KeyedTable(spark, f"{home}/line_items_current", "line_item_id", cluster_by=("order_id",)),
-    }
-    jobs = [(tables["orders"], orders), (tables["line_items"], items)]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(_replay, t, s, _batches(s, False, True), True) for t, s in jobs]
-        for f in futures:
-            f.result()
-    return tables["orders"].read().select(*SILVER_COLUMNS["orders"])
+def scd1_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders and line items maintained batch by batch: daily files by ingest time, then backfilled ones."""
+    w = Warehouse(spark, data_dir)
+    home = f"{warehouse_root(spark, data_dir)}/scd1_incremental"
+    late = F.col("_source_file").contains("backfill")
+    # All backfilled batches come after all daily ones: 2**60 microseconds are 36,000 years.
+    position = F.unix_micros(F.col("_ingested_at")) + F.when(late, F.lit(2**60)).otherwise(0)
+    orders = KeyedTable(spark, f"{home}/orders_current", "order_id", cluster_by=("order_date", "status"))
+    items = KeyedTable(spark, f"{home}/line_items_current", "line_item_id", cluster_by=("order_id",))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for job in [pool.submit(apply_in_order, orders, w.silver("orders"), position),
+                    pool.submit(apply_in_order, items, w.silver("line_items"), position)]:
+            job.result()
+    return orders.read().select(*SILVER_COLUMNS["orders"])
 
 
-def scd2_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Customer history maintained batch by batch, newest batch first, then a replay."""
-    checkpoint_root(spark)
-    w = Warehouse(spark, sf_dir)
-    home = f"{warehouse_root(spark, sf_dir)}/scd2_incremental/{uuid.uuid4().hex}"
-    customers = w.silver("customers").checkpoint()
+def scd2_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history maintained batch by batch, newest batch first, so that every batch is late."""
+    home = f"{warehouse_root(spark, data_dir)}/scd2_incremental"
     table = KeyedTable(spark, f"{home}/dim_customers", "customer_id", history=True, cluster_by=("customer_id",))
-    _replay(table, customers, _batches(customers, True, False), False)
+    apply_in_order(table, Warehouse(spark, data_dir).silver("customers"), -F.unix_micros(F.col("_ingested_at")))
     return table.read().select(*SILVER_COLUMNS["customers"], START, END)

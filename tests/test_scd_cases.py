@@ -6,12 +6,15 @@ import datetime as dt
 import random
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from emporium.operators import scd
+from emporium.streaming import keyed
 from emporium.streaming.keyed import KeyedTable
+from emporium.streaming.scd_replays import apply_in_order
 
 T1, T2, T3 = (dt.datetime(2025, 5, d, 2, 0) for d in (1, 2, 3))
 SCHEMA = ("customer_id string, membership_level string, _ingested_at timestamp, "
@@ -49,6 +52,32 @@ def test_late_version_splits_interval(spark):
     assert [r["membership_level"] for r in latest.read().collect()] == ["Gold"]
 
 
+def test_stopped_job_resumes_with_the_next_batch(spark, monkeypatch):
+    rows = [("C1", tier, dt.datetime(2025, 1, day, 2), "a.json", day)
+            for day, tier in enumerate(["Bronze", "Silver", "Gold", "Platinum", "Silver"], start=1)]
+    df, path = changes(spark, rows), tempfile.mkdtemp(prefix="scd-resume-")
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 2)
+    apply = KeyedTable.apply
+
+    def stop_at_third(table, batch, name=""):
+        if table.version == 1:
+            raise KeyboardInterrupt
+        return apply(table, batch, name)
+
+    newest_first = -F.unix_micros(F.col("_ingested_at"))
+    monkeypatch.setattr(KeyedTable, "apply", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        apply_in_order(KeyedTable(spark, path, "customer_id", history=True), df, newest_first)
+    monkeypatch.setattr(KeyedTable, "apply", apply)
+    assert history_rows(KeyedTable(spark, path, "customer_id", history=True).read()) == history_rows(
+        scd.history(changes(spark, rows[3:]), "customer_id"))
+    for _ in range(2):
+        table = KeyedTable(spark, path, "customer_id", history=True)
+        apply_in_order(table, df, newest_first)
+        assert table.version == 5  # five batches, one of them twice
+        assert history_rows(table.read()) == history_rows(scd.history(df, "customer_id"))
+
+
 def test_ties_resolve_to_last_file_then_line(spark):
     rows = [
         ("C1", "Bronze", T1, "a.json", 5),
