@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?<![\w+])(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
+PHONE = r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\w/-]|\.\d)"
@@ -89,18 +89,26 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Another number of the same plan: area code and exchange start with 2 to 9."""
+    """Another number of the same plan.
+
+    An area code or exchange that starts with 2 to 9 becomes another such one, and one that starts with
+    0 or 1, which no real number has, stays in that range.
+    """
     digits = _digits(value)
     number = F.substring(digits, F.length(digits) - 9, F.lit(10))
     area, exchange, line = (F.substring(number, i, n).cast("long") for i, n in ((1, 3), (4, 3), (7, 4)))
-    index = ((area - 200) * 800 + exchange - 200) * 10000 + line
-    new = permuted(index, F.lit(80000), F.lit(80000), key, "phone")
-    line = F.pmod(new, F.lit(10000))
-    rest = F.round((new - line) / 10000).cast("long")
-    exchange = F.pmod(rest, F.lit(800))
-    area = F.round((rest - exchange) / 800).cast("long")
+    first = lambda code: F.when(code < 200, 0).otherwise(200)
+    codes = lambda code: F.when(code < 200, 200).otherwise(800)
+    index = ((area - first(area)) * codes(exchange) + exchange - first(exchange)) * 10000 + line
+    half = F.round(F.sqrt(codes(area) * codes(exchange)) * 100).cast("long")
+    new = permuted(index, half, half, key, "phone")
+    new_line = F.pmod(new, F.lit(10000))
+    rest = F.round((new - new_line) / 10000).cast("long")
+    new_exchange = F.pmod(rest, codes(exchange))
+    new_area = F.round((rest - new_exchange) / codes(exchange)).cast("long")
     country = F.substring(digits, F.lit(1), F.length(digits) - 10)
-    together = F.concat(country, (area + 200).cast("string"), (exchange + 200).cast("string"), F.lpad(line.cast("string"), 4, "0"))
+    parts = (new_area + first(area), 3), (new_exchange + first(exchange), 3), (new_line, 4)
+    together = F.concat(country, *(F.lpad(part.cast("string"), n, "0") for part, n in parts))
     return _refilled(value, "[0-9]", together)
 
 

@@ -35,6 +35,13 @@ def test_values_are_replaced_within_their_format(spark):
     assert changed(spark, [text], "other")[0][0] != new
 
 
+def test_phone_numbers_with_any_area_code(spark):
+    numbers = ["+1 (017) 555-7713", "(212) 055-0147", "117-155-0100", "000 000 0000", "999.999.9999"]
+    forms = [r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}", r"\([2-9]\d\d\) [01]\d\d-\d{4}", r"[01]\d\d-[01]\d\d-\d{4}", r"[01]\d\d [01]\d\d \d{4}", r"[2-9]\d\d\.[2-9]\d\d\.\d{4}"]
+    for old, form, (new, n) in zip(numbers, forms, changed(spark, numbers), strict=True):
+        assert n == 1 and new != old and re.fullmatch(form, new)
+
+
 def test_everything_else_stays(spark):
     texts = [None, "", "plain", "4539578763621487", "999.1.1.1", "2023-02-30", "version 1.2.3.4.5", "$9.99, 10-12", "a@b", "x" * 20000, "1" * 5000, "12345678901234567890123"]
     assert changed(spark, texts) == [(t, 0) for t in texts]
