@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-PHONE = r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+#: Stands for the valid cards of a text in the patterns below; matches nothing by itself.
+NO_CARD = "(?!)"
+PHONE = rf"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-](?!{NO_CARD})\d{{4}}(?!\w)"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d/\d\d/(?:19|20)\d\d|\d\d\.\d\d\.(?:19|20)\d\d)(?![\w/-]|\.\d)"
-ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
+OTHERS = "|".join((EMAIL, NO_CARD, ADDRESS, DATE, PHONE))
+#: 13 to 19 digits in any grouping, up to where another value starts.
+CARD = rf"(?<![\w-])\d(?:[ -]?(?!{OTHERS})\d){{12,18}}(?![\w-])"
+ANY = f"{OTHERS}|{CARD}"
+
+#: The groupings that cards are printed in. Other numbers may stand next to them.
+PRINTED = (
+    r"\d{13,19}|\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|\d{4}[ -]?\d{6}[ -]?\d{4,5}",
+    r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{3}",
+)
+BEFORE, AFTER = r"(?<!\w)(?<!(?<!\d)-)", r"(?!\w|-(?!\d))"
 
 #: Days from 1900-01-01 to 2099-12-31, as 17 x 4297.
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
@@ -88,6 +99,18 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_luhn_sum(digits) % 10 == 0, changed).otherwise(value)
 
 
+def _values(text: Column) -> Column:
+    """The pattern of all values in ``text``: ``ANY``, with the text's valid cards before other readings.
+
+    Digits next to a card could be read as part of it. So each place where a card may start is tried,
+    and those whose check digit is right are looked for as they stand.
+    """
+    starts = [F.regexp_extract_all(text, F.lit(f"{BEFORE}(?=((?:{form}){AFTER}))"), F.lit(1)) for form in PRINTED]
+    valid = F.filter(F.array_distinct(F.concat(*starts)), lambda c: _luhn_sum(_digits(c)) % 10 == 0)
+    cards = F.concat(F.lit(f"{BEFORE}(?:"), F.array_join(valid, "|"), F.lit(f"){AFTER}"))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}") & (F.size(valid) > 0), F.replace(F.lit(ANY), F.lit(NO_CARD), cards)).otherwise(F.lit(ANY))
+
+
 def _phone(value: Column, key: str) -> Column:
     """Another number of the same plan.
 
@@ -171,11 +194,11 @@ def pseudonymised(docs: DataFrame, key: str, *, id: str = "doc_id", text: str =
     text stays null, with nothing replaced. Other columns are not read.
     """
     body = F.col("body")
-    cut = docs.select(F.col(id).alias("id"), F.col(text).alias("body")).select(
-        "id", "body", F.when(body.rlike(ANY), F.regexp_extract_all(body, F.lit(ANY), F.lit(0))).alias("old")
-    )
-    new = cut.select("id", "body", "old", F.transform("old", lambda v: pseudonym(v, key)).alias("new"))
-    between = F.split(body, ANY)
+    found = docs.select(F.col(id).alias("id"), F.col(text).alias("body"))
+    found = found.select("id", "body", F.when(body.rlike(ANY), _values(body)).alias("values"))
+    cut = found.select("id", "body", "values", F.regexp_extract_all(body, F.col("values"), F.lit(0)).alias("old"))
+    new = cut.select("id", "body", "values", "old", F.transform("old", lambda v: pseudonym(v, key)).alias("new"))
+    between = F.split(body, F.col("values"))
     pairs = F.zip_with(between, F.concat("new", F.array(F.lit(""))), lambda a, b: F.array(a, b))
     joined = F.array_join(F.flatten(pairs), "")
     replaced = F.size(F.filter(F.zip_with("old", "new", lambda a, b: a != b), lambda x: x))

@@ -42,6 +42,18 @@ def test_phone_numbers_with_any_area_code(spark):
         assert n == 1 and new != old and re.fullmatch(form, new)
 
 
+def test_cards_next_to_other_numbers(spark):
+    spaced = "4539 5787 6362 1486"
+    texts = [f"{CARD} 12/27", f"{spaced} 123", f"Flat 7 {CARD}", f"{CARD} {CARD}", f"7 {spaced}-123", "10 3782 822463 10005 99", f"212 555 {spaced}"]
+    texts += [f"{CARD} {ADDRESS}", f"1234567890123 {ADDRESS}", "1234567890 212 555 0147", f"{CARD} 2024-02-29", "453 957876362 1486"]
+    (alone, _), (apart, _), (address, _), *found = changed(spark, [CARD, spaced, ADDRESS, *texts])
+    want = [f"{alone} 12/27", f"{apart} 123", f"Flat 7 {alone}", f"{alone} {alone}", f"7 {apart}-123", None, f"212 555 {apart}"]
+    want += [f"{alone} {address}", f"1234567890123 {address}"]
+    assert [w and new for w, (new, _) in zip(want, found, strict=False)] == want
+    assert [n for _, n in found] == [1, 1, 1, 2, 1, 1, 1, 2, 1, 1, 2, 1]
+    assert re.fullmatch(r"10 3\d{3} \d{6} \d{5} 99", found[5][0]) and found[9][0].startswith("1234567890 ")
+
+
 def test_everything_else_stays(spark):
     texts = [None, "", "plain", "4539578763621487", "999.1.1.1", "2023-02-30", "version 1.2.3.4.5", "$9.99, 10-12", "a@b", "x" * 20000, "1" * 5000, "12345678901234567890123"]
     assert changed(spark, texts) == [(t, 0) for t in texts]
