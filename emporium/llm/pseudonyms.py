@@ -35,12 +35,12 @@ BEFORE, AFTER = r"(?<!\w)(?<!(?<!\d)-)", r"(?!\w|-(?!\d))"
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)
 
 
-def permuted(number: Column, a: Column, b: Column, key: str, kind: str) -> Column:
+def permuted(number: Column, a: Column, b: Column, key: str, kind: Column | str) -> Column:
     """The number below ``a * b`` that stands for ``number``; one to one for each key and kind."""
 
     def step(state: Column, i: Column) -> Column:
         def drawn(part: Column) -> Column:
-            mixed = F.concat_ws("|", F.lit(f"{key}|{kind}"), a, b, i, part)
+            mixed = F.concat_ws("|", F.lit(key), F.lit(kind), a, b, i, part)
             return F.conv(F.substring(F.sha2(mixed, 256), 1, 15), 16, 10).cast("long")
 
         left = F.pmod(state["left"] + F.pmod(drawn(state["right"]), a), a)
@@ -162,17 +162,22 @@ def _date(value: Column, key: str) -> Column:
 def _email(value: Column, key: str) -> Column:
     """Another mailbox at the same host: letters and digits before the @ are permuted as base 36.
 
-    The first twelve are, as more would not fit a 64-bit number; what follows is drawn from a keyed
-    digest of the whole name.
+    Twelve fit a 64-bit number. So the first twelve are permuted, in a way that depends on all others,
+    and go to the end, until each had its turn: this is one to one at any length.
     """
     box, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     signs = F.lower(F.regexp_replace(box, "[^A-Za-z0-9]", ""))
-    n = F.least(F.length(signs), F.lit(12))
-    half = F.floor(n / 2)
-    rest = F.substring(F.sha2(F.concat(F.lit(f"{key}|mailbox|"), signs), 256), 1, 64)
-    new = permuted(F.conv(F.substring(signs, F.lit(1), n), 36, 10).cast("long"), _power(36, n - half), _power(36, half), key, "email")
-    start = F.lpad(F.lower(F.conv(new.cast("string"), 10, 36)), n, F.lit("0"))
-    return F.concat(_refilled(box, "[A-Za-z0-9]", F.concat(start, rest)), F.lit("@"), host)
+
+    def turn(name: Column, i: Column) -> Column:
+        start, rest = F.substring(name, 1, 12), F.substring(name, 13, 64)
+        n = F.length(start)
+        half = F.floor(n / 2)
+        number = F.conv(start, 36, 10).cast("long")
+        new = permuted(number, _power(36, n - half), _power(36, half), key, F.concat_ws("|", F.lit("email"), i, rest))
+        return F.concat(rest, F.lpad(F.lower(F.conv(new.cast("string"), 10, 36)), n, F.lit("0")))
+
+    new = F.aggregate(F.sequence(F.lit(1), F.ceil(F.length(signs) / 12).cast("int")), signs, turn)
+    return F.concat(_refilled(box, "[A-Za-z0-9]", new), F.lit("@"), host)
 
 
 def pseudonym(value: Column, key: str) -> Column:

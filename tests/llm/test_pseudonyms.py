@@ -54,6 +54,14 @@ def test_cards_next_to_other_numbers(spark):
     assert re.fullmatch(r"10 3\d{3} \d{6} \d{5} 99", found[5][0]) and found[9][0].startswith("1234567890 ")
 
 
+def test_long_mailbox_names_stay_apart(spark):
+    names = [f"desleleenpa.{i}" for i in range(100, 400)] + [f"{'a' * 12}{i}{'b' * 48}" for i in range(100, 400)]
+    found = [new for new, _ in changed(spark, [f"{name}@example.org" for name in names])]
+    assert len(set(found)) == len(names)
+    assert all(re.fullmatch(r"[a-z0-9]{11}\.[a-z0-9]{3}@example\.org", new) for new in found[:300])
+    assert all(re.fullmatch(r"[a-z0-9]{63}@example\.org", new) for new in found[300:])
+
+
 def test_everything_else_stays(spark):
     texts = [None, "", "plain", "4539578763621487", "999.1.1.1", "2023-02-30", "version 1.2.3.4.5", "$9.99, 10-12", "a@b", "x" * 20000, "1" * 5000, "12345678901234567890123"]
     assert changed(spark, texts) == [(t, 0) for t in texts]
