@@ -46,11 +46,12 @@ def unit(rows: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = 500, centroids: int = 3) -> LanguageModel:
     """Learn centroids from at most ``per_language`` documents of each language, drawn by a hash of ``id``.
 
-    Rows without identifier, text or language teach nothing. Each language's n-gram vectors are
+    Rows without identifier, language or a letter in their text teach nothing. Each language's n-gram vectors are
     clustered by cosine into ``centroids`` groups on the executors; the driver receives the centroids.
     At most 1,000 languages are accepted.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
     if len(docs.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()) > MAX_LANGUAGES:
         raise ValueError(f"{lang} has more than {MAX_LANGUAGES} values")
     drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))

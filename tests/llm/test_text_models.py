@@ -97,6 +97,16 @@ def test_languages_of_unseen_documents(spark, sf001):
     assert {r.f.lang for r in odd.select(language.identified(odd, nothing).alias("f")).collect()} == {"und"}
 
 
+def test_labelled_texts_without_letters_teach_nothing(spark, sf001):
+    ship_package(spark)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").dropna()
+    blank = docs.select("lang").distinct().selectExpr("-1L doc_id", "explode(array('', '12 345')) text", "lang")
+    model = language.fit(docs.union(blank))
+    assert (model.least > 0).all() and (np.linalg.norm(model.centroids, axis=1) > 0.9).all()
+    foreign = spark.createDataFrame([("今日は天気がいいですね散歩に行きましょう",)], "text string")
+    assert foreign.select(language.identified(foreign, model).alias("f")).first().f.rejected
+
+
 def test_toxicity_of_unseen_documents(spark, sf001):
     ship_package(spark)
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
