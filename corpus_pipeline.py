@@ -40,13 +40,19 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no ten-word window of a benchmark item."""
+    """Documents that hold no ten-word passage of benchmark items.
+
+    An item may be as short as one common word, so shorter passages count only where they make up most
+    of a document.
+    """
     ship_package(spark)
     found = "passages"
     while found in docs.columns:
         found += "_"
     checked = decontaminate.with_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), found)
-    return checked.where(F.size(f"{found}.items") == 0).select(docs.columns)
+    long = F.exists(f"{found}.spans", lambda s: s["end"] - s["start"] >= 10)
+    n_hit = F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return checked.where(~long & (n_hit * 2 <= F.col(f"{found}.n_words"))).select(docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_benchmarks
 from emporium.llm import language, lattice_lm, toxicity
 from emporium.llm import decontaminate
 from emporium.llm.shipping import ship_package
@@ -55,6 +56,14 @@ def test_passages_equal_brute_force(spark, monkeypatch):
     assert decontaminate.with_passages(docs.limit(0), bench, "found").collect() == []
 
 
+def test_short_benchmark_items_do_not_remove_long_documents(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "Yes"), (2, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["they said yes and went home", "Yes.", "yes, sure yes", f"so {item[4:]} and {'more ' * 50}", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in without_benchmarks(spark, docs, str(tmp_path)).collect()) == [0, 4, 5]
+
+
 def test_scores_equal_brute_force(spark):
     ship_package(spark)
     texts = [None, "", " \n", "The cat", "the cat sat", "THE dog\tsat", "é zzz", "the the the", "x" * 300]
