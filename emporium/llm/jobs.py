@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import decontaminate, language, lattice_lm, pieces, toxicity
+from emporium.llm import byte_pairs, decontaminate, language, lattice_lm, pieces, signatures, toxicity
+from emporium.llm.collocations import collocations
 from emporium.llm.exact_dedup import identical_texts
 from emporium.llm.pseudonyms import pseudonymised
 from emporium.llm.shipping import ship_package
@@ -124,3 +125,26 @@ def token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = Non
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of three-word shingles differ in steps of up to 3 bits."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle=3, radius=3)
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by the terms that they share."""
+    index = signatures.indexed(_table(spark, data_dir, "documents"))
+    return signatures.search(index, _table(spark, data_dir, "benchmark"), best=50)
+
+
+def document_byte_pairs(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-pair tokens and of the text that they give again."""
+    vocabulary = _vocabulary(tokenizers, BYTE_PAIRS)
+    docs = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.encoded(F.col("text"), vocabulary).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
