@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import analytics, repair, reports, scd
+from emporium.functions.calendar import utc_timestamp
+from emporium.operators import activity, analytics, delivery, drift, feed, mismatches, quality, repair, reports, scd
+from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.entities import ENTITIES
+from emporium.streaming.daily import DailySummary
 from emporium.streaming.derived import derived_table
 from emporium.streaming.refresh import DATASETS, KEYED_CLUSTER, StoredWarehouse, distinct_cutoffs
-from emporium.streaming.storage import warehouse_root
+from emporium.streaming.storage import ProgressLog, checkpoint_root, read_batches, warehouse_root, write_batch
 
 REPORTS = (
     "kpi_summary", "daily_trend", "monthly_breakdown", "by_status", "membership_data",
@@ -28,6 +31,7 @@ REPORT_KEYS = {
     "order_tiers": ("order_value_tier",), "revenue_forecast": ("month", "series_type"),
 }
 DEFAULT_FORECAST_AS_OF = "2026-03-09"
+DEFAULT_CHANGES_SINCE = "2025-12-09"
 
 
 def _replay_schedule(store_factory, spark: SparkSession, data_dir: str, entities) -> StoredWarehouse:
@@ -72,11 +76,10 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the stored daily sales summary current run by run (orders only); the summary after the last run."""
-    store = _replay_schedule(
-        lambda: StoredWarehouse(spark, data_dir, name="daily_sales", entities=("orders",)), spark, data_dir, ("orders",)
-    )
-    return store.read("daily_sales_summary")
+    """The daily sales summary kept up by signed changes, one scheduled run at a time; the summary after the last run."""
+    daily = DailySummary(spark, f"{warehouse_root(spark, data_dir)}/daily_summary")
+    daily.refresh(Warehouse(spark, data_dir).silver("orders"), distinct_cutoffs(spark, data_dir))
+    return daily.read()
 
 
 def gold_snapshot(store: StoredWarehouse) -> dict[str, DataFrame]:
@@ -178,6 +181,75 @@ def repair_rescued_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def activity_tables(w: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The stored daily activity and region members, which :func:`activity.active_between` counts from.
+
+    Customers keep their numbers; new ones are added whenever the warehouse has changed.
+    """
+    log = ProgressLog(w.spark, w.store.layout.progress("customer_numbers"))
+    home, run = w.store.table_path("customer_numbers"), w.store.committed()[-1][0]
+    last = log.last()
+    if last is None or last[1]["run"] != run:
+        number = 0 if last is None else last[0] + 1
+        known = read_batches(w.spark, home, range(number), ["customer_id", "number"])
+        customers = w.orders_current.select("customer_id").unionByName(w.customers_current.select("customer_id"))
+        write_batch(activity.numbered(customers, known), home, number)
+        log.commit(number, {"run": run})
+    numbers = read_batches(w.spark, home, [n for n, _ in log.records()], ["customer_id", "number"])
+    days = derived_table(w.store, "daily_activity", lambda: activity.daily_activity(w.orders_current, numbers), cluster_by=("order_date",))
+    return days, derived_table(w.store, "region_members", lambda: activity.region_members(numbers, w.customers_current))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct customers who ordered in each week, month, quarter and year, by their current region."""
+    days, members = activity_tables(Warehouse(spark, data_dir))
+    return activity.active_between(days, members, activity.calendar_spans(days)).select(
+        "period", F.col("first_day").alias("period_start"), "region", "active_customers")
+
+
+def stored_changes(w: Warehouse, since: str) -> dict[str, DataFrame]:
+    """The stored change feed of each keyed gold table, with the full new row of every change."""
+    at = utc_timestamp(since)
+    build = {
+        "customers": lambda: feed.version_changes(w.dim_customers, [*SILVER_COLUMNS["customers"], scd.START, scd.END], at),
+        "orders": lambda: feed.current_changes(w.silver("orders"), w.orders_current, "order_id", SILVER_COLUMNS["orders"], at),
+        "line_items": lambda: feed.current_changes(w.silver("line_items"), w.line_items_current, "line_item_id", SILVER_COLUMNS["line_items"], at),
+    }
+    return {name: derived_table(w.store, f"changes_{name}", make, inputs=since) for name, make in build.items()}
+
+
+def gold_change_feed(spark: SparkSession, data_dir: str, since: str = DEFAULT_CHANGES_SINCE) -> DataFrame:
+    """Rows of the keyed gold tables that were inserted, updated or closed by files picked up since an instant (UTC)."""
+    out = None
+    for name, rows in stored_changes(Warehouse(spark, data_dir), since).items():
+        part = rows.select(F.lit(name).alias("entity"), F.col(ENTITIES[name].key).alias("row_key"),
+                           F.col("_ingested_at").alias("row_ingested_at"), "change", "changed_columns")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def total_mismatch_causes(spark: SparkSession, data_dir: str, max_lines: int = 4) -> DataFrame:
+    """Why each order that disagrees with its lines does so: outdated lines, missing lines, or neither."""
+    w = Warehouse(spark, data_dir)
+    checkpoint_root(spark)  # the search cuts its lineage after each round
+    reconciled = quality.total_reconciliation(w.orders_current, w.line_items_current)
+    return mismatches.mismatch_causes(reconciled, w.line_items_current, w.silver("line_items"), w.bronze("line_items"), max_lines)
+
+
+def time_to_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the orders of each month wait for delivery, those still open included."""
+    w = Warehouse(spark, data_dir)
+    return delivery.time_to_delivery(w.silver("orders"), w.orders_current)
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the amounts, quantities and prices of each ingest run depart from all earlier runs."""
+    w = Warehouse(spark, data_dir)
+    sketches = [derived_table(w.store, f"sketches_{name}", lambda n=name, m=measures: drift.run_sketches(w.bronze(n), m))
+                for name, measures in drift.MEASURES.items()]
+    return drift.drift(sketches[0].unionByName(sketches[1]))
+
+
 def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export current orders as a JSON-lines folder (replacing earlier output) and read it back with inferred types."""
     folder = f"{warehouse_root(spark, data_dir)}/exports/orders_current_json"
