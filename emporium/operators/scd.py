@@ -52,6 +52,14 @@ def history(changes: DataFrame, key: str, sequence: Sequence[str] = SEQUENCE) ->
     return kept.withColumn(START, F.col(seq0)).withColumn(END, F.col("_next")).drop("_next")
 
 
+def with_changes(table: DataFrame, changes: DataFrame, key: str, keeps_history: bool = False) -> DataFrame:
+    """A keyed table (history or latest rows) with further versions of some keys; only these keys are resolved anew."""
+    keys = changes.select(key).distinct()
+    versions = table.join(keys, key, "left_semi").drop(START, END).unionByName(changes)
+    fresh = history(versions, key) if keeps_history else latest_per_key(versions, key)
+    return table.join(keys, key, "left_anti").unionByName(fresh)
+
+
 def current_rows(dim: DataFrame) -> DataFrame:
     """The open version of every key of an SCD type 2 history."""
     return dim.where(F.col(END).isNull())

@@ -12,6 +12,7 @@ on with the first run that is missing, and the summary after any run can still b
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from emporium.operators import changes
 from emporium.streaming.storage import ProgressLog, batch_path, overwrite
 
-TOTALS = ("order_date", *changes.ADDED, "least", "most")
+#: One row of totals for each date.
+TOTALS = {"order_date": "date"} | {c: "long" for c in changes.ADDED} | {"amount": "decimal(24,2)", "squares": "decimal(38,4)"}
+TOTALS |= {c: "decimal(24,2)" for c in changes.BUCKETS} | {"least": "decimal(12,2)", "most": "decimal(12,2)"}
 
 
 class DailySummary:
@@ -39,7 +42,8 @@ class DailySummary:
         return changes.summary(self._totals(records[max(records) if run is None else run]["version"]))
 
     def _totals(self, version: int | None) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/totals/v={version}")
+        schema = ", ".join(f"{name} {kind}" for name, kind in TOTALS.items())
+        return self.spark.read.schema(schema).parquet(f"{self.path}/totals/v={version}")
 
     def _signed(self, passes: Sequence[int]) -> DataFrame:
         return self.spark.read.parquet(*[batch_path(f"{self.path}/signed", n) for n in passes])
@@ -58,14 +62,17 @@ class DailySummary:
         prepared = self._prepare(orders, times)
         by_run = {r["run"]: r for r in prepared.groupBy("run").agg(F.count_if(F.col("gone_min").isNotNull()).alias("gone")).collect()}
         number, version = (last[0] + 1, last[1]["version"]) if last else (0, None)
-        runs = []
-        for i, time in enumerate(times[:most]):
-            if i in by_run or version is None:
-                self._apply(prepared.where(F.col("run") == i), time, version, number, bool(by_run.get(i) and by_run[i]["gone"]))
-                version = number
-            self.log.commit(number, {"at": time.isoformat(), "version": version})
-            runs.append(number)
-            number += 1
+        runs, commits = [], []
+        with ThreadPoolExecutor(max_workers=1) as pool:  # records are written in order, while the next run is worked out
+            for i, time in enumerate(times[:most]):
+                if i in by_run or version is None:
+                    self._apply(prepared.where(F.col("run") == i), time, version, number, bool(by_run.get(i) and by_run[i]["gone"]))
+                    version = number
+                commits.append(pool.submit(self.log.commit, number, {"at": time.isoformat(), "version": version}))
+                runs.append(number)
+                number += 1
+            for commit in commits:
+                commit.result()
         return runs
 
     def _prepare(self, orders: DataFrame, times: list[datetime]) -> DataFrame:
@@ -102,9 +109,8 @@ class DailySummary:
         if version is not None:
             before = self._totals(version).select("order_date", *changes.ADDED, *[F.lit(None).cast(money).alias(c) for c in ends], "least", "most")
             rows = before.unionByName(rows)
-        kinds = dict(delta.dtypes)
         totals = rows.coalesce(1).groupBy("order_date").agg(
-            *[F.sum(c).cast(kinds[c]).alias(c) for c in changes.ADDED],
+            *[F.sum(c).cast(TOTALS[c]).alias(c) for c in changes.ADDED],
             *[F.min(c).alias(c) for c in ("come_min", "gone_min", "least")], *[F.max(c).alias(c) for c in ("come_max", "gone_max", "most")],
         ).where("orders > 0")
         lost = F.coalesce((F.col("gone_min") <= F.col("least")) | (F.col("gone_max") >= F.col("most")), F.lit(False))

@@ -71,7 +71,7 @@ class KeyedTable:
             return stored
         rows = self.spark.read.parquet(*recent)
         if stored is not None:
-            rows = stored.drop(scd.START, scd.END).unionByName(rows)
+            return scd.with_changes(stored, rows, self.key, self.history)
         return scd.history(rows, self.key) if self.history else scd.latest_per_key(rows, self.key)
 
     def apply(self, changes: DataFrame, name: str = "") -> int:

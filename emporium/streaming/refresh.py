@@ -11,9 +11,10 @@ and each one:
    their narrower schema and read the new columns as NULL);
 3. cleans the run's bronze rows into ``silver_<entity>/_batch=<n>``, and lists the
    lines that cleaning drops, with the reason, in ``rejected_rows/_batch=<n>``;
-4. folds the run's silver rows into the keyed gold tables, written as a new
-   snapshot ``<table>/v=<n>`` from the previous snapshot plus the changes, so
-   versions are ordered by their sequence, not by arrival;
+4. leaves the keyed gold tables as they are: each is a snapshot ``<table>/v=<n>``
+   with the silver batches written since, and readers resolve the keys that these
+   hold, by sequence and not by arrival. A new snapshot is written only when the
+   batches have grown to a quarter of it, so that a run costs what it brings;
 5. recomputes the gold aggregates: the daily summary only for order dates the
    run touched (merged into the previous snapshot), membership metrics in full;
 6. commits by appending one record to the progress log.
@@ -65,6 +66,8 @@ AGGREGATE_CLUSTER = {"daily_sales_summary": ("order_date",), "membership_metrics
 FILES_TABLE = "_files"
 REJECTED_TABLE = "rejected_rows"
 REJECTED_COLUMNS = ("entity", "file_path", "line_number", "reason")
+# A keyed table gets a new snapshot when the rows since the last one, times this, outnumber it.
+SNAPSHOT_SHARE = 4
 # Largest number of new files whose paths are pushed into the feed scans.
 PUSHDOWN_FILES = 1000
 
@@ -109,7 +112,7 @@ class StoredWarehouse:
     def _state(self) -> tuple[int, dict]:
         last = self.log.last()
         if last is None:
-            return 0, {"new_keys": {}, "versions": {}}
+            return 0, {"new_keys": {}, "versions": {}, "recent": {}}
         return last[0] + 1, last[1]
 
     def table_path(self, dataset: str) -> str:
@@ -132,11 +135,29 @@ class StoredWarehouse:
             return read_batches(self.spark, self.table_path(dataset), batches, cols)
         if dataset == REJECTED_TABLE:
             return read_batches(self.spark, self.table_path(dataset), batches, REJECTED_COLUMNS)
+        if dataset in KEYED.values():
+            return self._keyed(dataset, payload)
         version = payload["versions"].get(dataset)
         if version is None:
             return None
         return read_parquet_or_none(self.spark, f"{self.table_path(dataset)}/v={version}")
 
+    def _keyed(self, dataset: str, state: dict) -> DataFrame | None:
+        """A keyed table in the state that a progress record describes: its snapshot and the batches since."""
+        version = state["versions"].get(dataset)
+        if version is None:
+            return None
+        stored = self.spark.read.parquet(f"{self.table_path(dataset)}/v={version}")
+        recent = state["recent"].get(dataset)
+        if not recent:
+            return stored
+        entity = next(ENTITIES[e] for e, name in KEYED.items() if name == dataset)
+        changes = self._silver_rows(entity, recent)
+        return scd.with_changes(stored, changes, entity.key, keeps_history=entity is CUSTOMERS)
+
+    def _silver_rows(self, entity: Entity, batches: Sequence[int]) -> DataFrame:
+        return self.spark.read.parquet(*[batch_path(self.table_path(SILVER[entity.name]), n) for n in batches]).drop("_run")
+
     def loaded_files(self) -> DataFrame | None:
         """Landing files loaded by committed runs: entity, file_path, rows_loaded, run."""
         return read_batches(
@@ -196,7 +217,7 @@ class StoredWarehouse:
         discovered = _discover_keys(lines, self.entities, new_keys)
         for e in self.entities:
             new_keys[e.name] = sorted(set(new_keys.get(e.name, [])) | set(discovered.get(e.name, [])))
-        versions = dict(payload["versions"])
+        versions, recent = dict(payload["versions"]), dict(payload["recent"])
         batch, last_run = runs[0], runs[-1]
 
         # Bronze: the runs' lines, with every key known so far as a column.
@@ -214,13 +235,12 @@ class StoredWarehouse:
 
         if "keyed" in self.stages:
             for e in self.entities:
-                changes = self._batch_rows(SILVER[e.name], batch).drop("_run")
-                self._fold_keyed(e, changes, last_run, versions)
+                self._fold_keyed(e, batch, last_run, versions, recent)
 
         if "aggregates" in self.stages:
-            self._refresh_aggregates(batch, last_run, versions, payload)
+            self._refresh_aggregates(batch, last_run, versions, recent, payload)
 
-        record = {"batch": batch, "new_keys": new_keys, "versions": versions}
+        record = {"batch": batch, "new_keys": new_keys, "versions": versions, "recent": recent}
         self.log.commit_many([(r, record) for r in runs])
         return runs
 
@@ -228,48 +248,48 @@ class StoredWarehouse:
         """Rows this refresh just wrote to an append-by-batch table."""
         return self.spark.read.parquet(batch_path(self.table_path(dataset), batch))
 
-    def _fold_keyed(self, e: Entity, changes: DataFrame, run: int, versions: dict) -> None:
+    def _fold_keyed(self, e: Entity, batch: int, run: int, versions: dict, recent: dict) -> None:
+        """Add a batch of versions to a keyed table; usually that takes no writing at all."""
         name = KEYED[e.name]
-        prev_v = versions.get(name)
-        prev = None if prev_v is None else self.spark.read.parquet(f"{self.table_path(name)}/v={prev_v}")
-        if e is CUSTOMERS:
-            base = changes if prev is None else prev.drop(scd.START, scd.END).unionByName(changes)
-            table = scd.history(base, e.key)
+        batches = [*recent.get(name, []), batch]
+        version = versions.get(name)
+        if version is None:
+            rows = self._silver_rows(e, batches)
+            table = scd.history(rows, e.key) if e is CUSTOMERS else scd.latest_per_key(rows, e.key)
         else:
-            base = changes if prev is None else prev.unionByName(changes)
-            table = scd.latest_per_key(base, e.key)
+            stored = self.spark.read.parquet(f"{self.table_path(name)}/v={version}")
+            if self._silver_rows(e, batches).count() * SNAPSHOT_SHARE <= stored.count():
+                recent[name] = batches
+                return
+            table = self._keyed(name, {"versions": versions, "recent": {name: batches}})
         overwrite(table, f"{self.table_path(name)}/v={run}", KEYED_CLUSTER[name])
-        versions[name] = run
+        versions[name], recent[name] = run, []
 
-    def _refresh_aggregates(self, batch: int, run: int, versions: dict, payload: dict) -> None:
-        orders_v = versions.get("orders_current")
-        if orders_v is None:
+    def _refresh_aggregates(self, batch: int, run: int, versions: dict, recent: dict, payload: dict) -> None:
+        state = {"versions": versions, "recent": recent}
+        orders = self._keyed("orders_current", state)
+        if orders is None:
             return
-        orders = self.spark.read.parquet(f"{self.table_path('orders_current')}/v={orders_v}")
-        if orders_v == run:
-            # Only order dates touched by this run's changes (their new and
-            # previous states) need recomputing; other days keep their rows.
-            changed_ids = self._batch_rows(SILVER["orders"], batch).select("order_id").distinct()
-            prev_orders_v = payload["versions"].get("orders_current")
-            touched = orders.join(changed_ids, "order_id", "left_semi").select("order_date")
-            if prev_orders_v is not None:
-                prev_orders = self.spark.read.parquet(f"{self.table_path('orders_current')}/v={prev_orders_v}")
-                touched = touched.unionByName(prev_orders.join(changed_ids, "order_id", "left_semi").select("order_date"))
-            touched = touched.distinct()
-            fresh = gold.daily_sales_summary(orders.join(touched, "order_date", "left_semi"))
-            prev_daily_v = versions.get("daily_sales_summary")
-            if prev_daily_v is not None:
-                prev_daily = self.spark.read.parquet(f"{self.table_path('daily_sales_summary')}/v={prev_daily_v}")
-                fresh = prev_daily.join(touched, "order_date", "left_anti").unionByName(fresh)
-            overwrite(fresh, f"{self.table_path('daily_sales_summary')}/v={run}", AGGREGATE_CLUSTER["daily_sales_summary"])
-            versions["daily_sales_summary"] = run
-        if all(versions.get(t) is not None for t in ("dim_customers", "orders_current", "line_items_current")):
-            if any(versions[t] == run for t in ("dim_customers", "orders_current", "line_items_current")):
-                dim = self.spark.read.parquet(f"{self.table_path('dim_customers')}/v={versions['dim_customers']}")
-                items = self.spark.read.parquet(f"{self.table_path('line_items_current')}/v={versions['line_items_current']}")
-                metrics = gold.membership_metrics(scd.current_rows(dim), orders, items)
-                overwrite(metrics, f"{self.table_path('membership_metrics')}/v={run}", AGGREGATE_CLUSTER["membership_metrics"])
-                versions["membership_metrics"] = run
+        # Only order dates touched by this run's changes (their new and
+        # previous states) need recomputing; other days keep their rows.
+        changed_ids = self._batch_rows(SILVER["orders"], batch).select("order_id").distinct()
+        touched = orders.join(changed_ids, "order_id", "left_semi").select("order_date")
+        before = self._keyed("orders_current", payload)
+        if before is not None:
+            touched = touched.unionByName(before.join(changed_ids, "order_id", "left_semi").select("order_date"))
+        touched = touched.distinct()
+        fresh = gold.daily_sales_summary(orders.join(touched, "order_date", "left_semi"))
+        prev_daily_v = versions.get("daily_sales_summary")
+        if prev_daily_v is not None:
+            prev_daily = self.spark.read.parquet(f"{self.table_path('daily_sales_summary')}/v={prev_daily_v}")
+            fresh = prev_daily.join(touched, "order_date", "left_anti").unionByName(fresh)
+        overwrite(fresh, f"{self.table_path('daily_sales_summary')}/v={run}", AGGREGATE_CLUSTER["daily_sales_summary"])
+        versions["daily_sales_summary"] = run
+        dim, items = self._keyed("dim_customers", state), self._keyed("line_items_current", state)
+        if dim is not None and items is not None:
+            metrics = gold.membership_metrics(scd.current_rows(dim), orders, items)
+            overwrite(metrics, f"{self.table_path('membership_metrics')}/v={run}", AGGREGATE_CLUSTER["membership_metrics"])
+            versions["membership_metrics"] = run
 
     # -- whole-history operations ------------------------------------------------------
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.plans import reference_sql as R
 from emporium.streaming import jobs as stored
-from emporium.streaming.refresh import DATASETS, StoredWarehouse, distinct_cutoffs
+from emporium.streaming.refresh import DATASETS, KEYED_CLUSTER, StoredWarehouse, distinct_cutoffs
 from emporium.streaming.storage import ROOT_CONF
 from tests.compare import assert_same_rows, normalised
 from tests.conftest import duck_for
@@ -110,3 +110,31 @@ def test_empty_landing_area_gives_empty_tables(spark, fresh_root):
     assert store.refresh() == [0]
     assert store.refresh() == []
     assert all(store.read(name).count() == 0 for name in (*DATASETS, "rejected_rows"))
+
+
+def test_a_day_of_changes_rewrites_no_keyed_table(spark, sf0001, fresh_root):
+    cutoffs = distinct_cutoffs(spark, sf0001)
+    store = StoredWarehouse(spark, sf0001, name="days")
+    store.refresh(cutoffs[:-3])
+    snapshots = {name: store.committed()[-1][1]["versions"][name] for name in KEYED_CLUSTER}
+    for cutoff in cutoffs[-3:]:
+        store.refresh(cutoff)
+    state = store.committed()[-1][1]
+    assert {name: state["versions"][name] for name in KEYED_CLUSTER} == snapshots
+    assert all(len(state["recent"][name]) == 3 for name in KEYED_CLUSTER)
+    whole = StoredWarehouse(spark, sf0001, name="at_once")
+    whole.refresh()
+    for name in DATASETS:
+        assert contents(store, name) == contents(whole, name), name
+
+
+def test_clustered_tables_keep_a_key_in_few_files(spark, sf0001, fresh_root):
+    layout = {r.dataset: r for r in stored.clustered_table_layout(spark, sf0001).collect()}
+    assert set(layout) == set(DATASETS)
+    # Unclustered, a key would lie in up to as many files as it has rows.
+    store = StoredWarehouse(spark, sf0001)
+    for name in ("bronze_line_items", "silver_line_items", "line_items_current", "dim_customers"):
+        assert layout[name].rows == store.read(name).count() and layout[name].files_per_key < 1.1, name
+    scattered = store.read("silver_line_items").repartition(8, "line_item_id").select("order_id", F.spark_partition_id().alias("file"))
+    pairs = scattered.distinct().count() / scattered.select("order_id").distinct().count()
+    assert pairs > 1.5
