@@ -26,6 +26,9 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 BLOCK = "block string, lang string, part int, mass long, keys binary, counts binary, words array<string>, codes binary"
 
+#: Exact counts of one block's phrases that fall into one part.
+COUNTED = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("size", pa.int32()), ("phrases", pa.list_(pa.string())), ("ns", pa.list_(pa.int64()))])
+
 
 class Block:
     """Words of one language in order, as numbers; 0 ends a piece of text."""
@@ -144,34 +147,47 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> tuple[DataFra
     Phrases are dealt by hash over parts. A first pass sums up those of each block of texts, and the
     summaries of a part are merged with room for more counters than its phrases' number divided by
     ``least``: no frequent phrase can drop out. Each block then learns which of its phrases are left, and
-    only these are counted by their words, exactly.
+    only these are counted by their words, exactly, and summed up by part.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = total // PART_BYTES + 1
     blocks = _blocks(docs, longest, n_parts)
 
     def count(text: pa.Table, left: pa.Table) -> pa.Table:
-        found = []
+        found = [COUNTED.empty_table()]
         if len(text) and len(left):
             names, codes, lang = text.column("words")[0].as_py(), _codes(text.column("codes")[0].as_py()), text.column("lang")[0].as_py()
             keys = zip(left.column("part").to_pylist(), left.column("keys").to_pylist(), strict=True)
             keys = np.sort(np.concatenate([np.frombuffer(k, np.uint32) | np.uint64(p << 32) for p, k in keys]))
             written = pa.array(names, pa.string())
             for size, (start, key) in enumerate(_phrase_keys(names, codes, lang, longest, n_parts), 1):
-                start = start[keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key]
+                left_over = keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key
+                start, part = start[left_over], (key[left_over] >> np.uint64(32)).astype(np.int32)
                 phrase = codes[start]
                 for k in range(1, size):  # number phrases by their words, one more word at a time
                     phrase = np.unique(phrase * len(names) + codes[start + k], return_inverse=True)[1]
                 _, first, n = np.unique(phrase, return_index=True, return_counts=True)
+                order = np.argsort(part[first], kind="stable")
+                first, n = first[order], n[order]
                 texts = pc.binary_join_element_wise(*[written.take(pa.array(codes[start[first] + k])) for k in range(size)], " ")
-                found.append(pa.table({"lang": pa.array([lang] * len(n), pa.string()), "phrase": texts, "size": pa.array(np.full(len(n), size, np.int32)), "n": pa.array(n)}))
-        empty = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())]).empty_table()
-        return pa.concat_tables([empty, *found])
+                begins = np.flatnonzero(np.diff(part[first], prepend=-1))
+                lists = [pa.ListArray.from_arrays(pa.array(np.append(begins, len(first)), pa.int32()), x) for x in (texts, pa.array(n, pa.int64()))]
+                same = [pa.array([x] * len(begins), kind) for x, kind in ((lang, pa.string()), (size, pa.int32()))]
+                found.append(pa.table([pa.array(part[first[begins]]), *same, *lists], schema=COUNTED))
+        return pa.concat_tables(found)
+
+    def total(group: pa.Table) -> pa.Table:
+        lists = group.column("phrases").combine_chunks()
+        owner = pc.list_parent_indices(lists)
+        rows = {"lang": group.column("lang").take(owner), "phrase": lists.flatten(), "size": group.column("size").take(owner)}
+        rows = pa.table(rows | {"n": group.column("ns").combine_chunks().flatten()})
+        counted = rows.group_by(["lang", "phrase", "size"], use_threads=False).aggregate([("n", "sum")])
+        return counted.filter(pc.greater_equal(counted.column("n_sum"), least)).rename_columns({"n_sum": "n"}).select(["lang", "phrase", "size", "n"])
 
     texts = blocks.where("part is null").select("block", "lang", "words", "codes")
     counted = texts.groupBy("block").cogroup(_survivors(blocks, least).groupBy("block"))
-    counted = counted.applyInArrow(count, "lang string, phrase string, size int, n long")
-    frequent = counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counted = counted.applyInArrow(count, "part int, lang string, size int, phrases array<string>, ns array<long>")
+    frequent = counted.groupBy("part").applyInArrow(total, "lang string, phrase string, size int, n long")
     return stored(frequent), blocks.where("part is null").groupBy("lang").agg(F.sum("mass").alias("n"))
 
 
