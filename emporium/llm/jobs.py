@@ -113,7 +113,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str, tokenizers: str | N
     """Log-probability of every document under language models learned outside fold 1 of 5."""
     docs = _table(spark, data_dir, "documents")
     scored = lattice_lm.scored(docs, _fold(5) != 1, _vocabulary(tokenizers, WORD_PIECES))
-    return scored.withColumn("held_out", _in_fold(5, 1))
+    return scored.select("doc_id", _in_fold(5, 1).alias("held_out"), *scored.columns[1:])
 
 
 def token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None, folder: str | None = None) -> DataFrame:

@@ -131,6 +131,18 @@ def marginals(texts: list[bytes], pieces: Pieces, weights: np.ndarray | None = N
     return total, expected
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Batches joined until they have ``rows`` rows: words are short, and many are worked on at once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def word_counts(docs: DataFrame, text: str, learns: Column) -> DataFrame:
     """Each distinct word of all documents: word, n (how often it occurs), c (how often where ``learns``)."""
 
@@ -160,7 +172,7 @@ def fit(counts: DataFrame, n_texts: int, start: Pieces, rounds: int = 2) -> Piec
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             found = np.zeros(len(shared.value.hashes))
-            for batch in batches:
+            for batch in gathered(batches):
                 texts = [b" " + w for w in batch.column("word").cast(pa.binary()).to_pylist()]
                 found += marginals(texts, shared.value, batch.column("c").to_numpy())[1]
             some = np.flatnonzero(found)
@@ -206,7 +218,7 @@ def scored(docs: DataFrame, learns: Column, model: str, *, id: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches):
             texts = [b" " + w for w in batch.column("word").cast(pa.binary()).to_pylist()]
             score = marginals(texts, shared.value)[0] / np.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], ["word", "n", "c", "score"])
