@@ -12,7 +12,8 @@ Every line is parsed once into a VARIANT and viewed as a ``map<string, variant>`
   the value's JSON text, strings unquoted (schema evolution);
 - ``_rescued_data`` is NULL when nothing was rescued, otherwise a JSON object
   from each rescued key to its original value; a line that is not a JSON
-  object gives NULL data columns and ``{"_corrupt_record": <line>}``.
+  object gives NULL data columns and ``{"_corrupt_record": <line>}``;
+- of a key that an object repeats, the last value counts.
 
 A bad value never fails the load.
 """
@@ -20,17 +21,33 @@ A bad value never fails the load.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.sources.entities import METADATA_COLUMNS, Entity
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _OBJ = "_obj"
 _DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Within this context, an object that repeats a key is an object, and the key's last value counts.
+
+    Queries must be run inside it; the session's own setting is put back afterwards.
+    """
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
 def object_map_expr() -> Column:
     """``map<string, variant>`` of a line in column ``value`` that is one JSON object; NULL otherwise.
 

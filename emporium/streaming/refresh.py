@@ -177,6 +177,10 @@ class StoredWarehouse:
         distributed pass: every file's lines land in the partition of its run,
         and one commit records all the runs. Nothing new gives ``[]``.
         """
+        with json_lines.repeated_keys_allowed(self.spark):
+            return self._refresh(cutoffs)
+
+    def _refresh(self, cutoffs: datetime | str | Sequence[datetime | str] | None) -> list[int]:
         next_run, payload = self._state()
         if cutoffs is None or isinstance(cutoffs, (str, datetime)):
             cutoffs = [cutoffs]

@@ -11,6 +11,7 @@ import pytest
 from emporium.plans import jobs
 from emporium.sources import json_lines
 from emporium.sources.entities import ENTITIES
+from emporium.plans.warehouse import Warehouse
 from tests.landing_builder import build_landing
 
 T1 = dt.datetime(2026, 3, 8, 2, 0)
@@ -194,3 +195,13 @@ def test_new_keys_that_spark_cannot_tell_apart(spark):
     assert json_lines.discover_new_keys(lines, ENTITIES["orders"]) == sorted(keys + many)
     row = json_lines.parse_lines(lines, ENTITIES["orders"], keys).select(*map(json_lines.quoted, json_lines.bronze_columns(ENTITIES["orders"], keys))).first().asDict()
     assert all(row[names[k]] == k for k in keys)
+
+
+def test_objects_that_repeat_a_key_are_records(spark):
+    """Lines made up for the test: the last value of a repeated key counts, and joined records stay corrupt."""
+    whole = '{"order_id":"O1","customer_id":"C1","order_date":"2025-03-20","total_amount":9,"status":"Pending","status":"Shipped"}'
+    folder = build_landing([{"entity": "orders", "day": "2025-03-20", "ingested_at": dt.datetime(2025, 3, 21, 2), "lines": [whole, whole + whole]}])
+    warehouse = Warehouse(spark, folder)
+    assert [(r.order_id, r.status) for r in warehouse.silver("orders").collect()] == [("O1", "Shipped")]
+    assert [(r.line_number, r.reason) for r in warehouse.rejected_rows.collect()] == [(2, "corrupt")]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
