@@ -111,9 +111,8 @@ class StoredWarehouse:
 
     def _state(self) -> tuple[int, dict]:
         last = self.log.last()
-        if last is None:
-            return 0, {"new_keys": {}, "versions": {}, "recent": {}}
-        return last[0] + 1, last[1]
+        empty = {"new_keys": {}, "versions": {}, "recent": {}}  # stores of earlier releases have no "recent"
+        return (0, empty) if last is None else (last[0] + 1, empty | last[1])
 
     def table_path(self, dataset: str) -> str:
         return self.layout.table(dataset)
