@@ -56,10 +56,25 @@ def test_token_files_hold_every_document_in_order(spark, docs):
         want.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
     assert sorted(map(tuple, token_files.read_tokens(index).collect())) == want
+    by_uri = token_files.write_tokens(docs, f"file://{shared_folder(spark)}", BYTE_PAIRS, end_id=2)
+    read = token_files.read_tokens(by_uri)
+    assert sorted(map(tuple, read.collect())) == want
+    assert read.rdd.getNumPartitions() > 1
     nobody = token_files.write_tokens(docs.limit(0), shared_folder(spark), BYTE_PAIRS, end_id=2)
     assert token_files.read_tokens(nobody).collect() == []
 
 
+def test_remembered_chunks_give_the_ids_of_the_library():
+    """Also when the memory is full, and for texts that end in white space or special strings."""
+    library = Tokenizer.from_file(BYTE_PAIRS)
+    for limit, together in ((1_000_000, 500), (20, 3), (0, 1)):
+        table = token_files.ChunkTable(BYTE_PAIRS, limit, together)
+        for texts in (TEXTS, TEXTS[5:12], TEXTS[::-1], []):
+            ids, ends = table(pa.array([t or "" for t in texts], pa.large_string()))
+            found = [part.tolist() for part in np.split(ids, ends)][: len(texts)]
+            assert found == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_pieces_restore_every_text(docs):
     encoded = docs.select("text", pieces.encoded(F.col("text"), WORD_PIECES).alias("ids"))
     for row in encoded.select("text", "ids", pieces.decoded(F.col("ids"), WORD_PIECES).alias("back")).collect():
