@@ -373,6 +373,15 @@ def customer_order_forecast(
     return forecast.customer_order_forecast(w.dim_customers, w.silver("orders"), w.orders_current, cutoff, horizon)
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2025-12-01") -> DataFrame:
+    """Expected units of each product and region in the three months from ``cutoff``, beside those ordered."""
+    w = Warehouse(spark, data_dir)
+    silver_orders, silver_items = w.silver("orders"), w.silver("line_items")
+    return forecast.product_demand_forecast(
+        w.dim_customers, silver_orders, silver_items, w.orders_current, w.line_items_current, cutoff
+    )
+
+
 # -- synthetic tables -----------------------------------------------------------------
 
 DEFAULT_SEED = 42

@@ -6,8 +6,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from emporium.operators import forecast
 from emporium.plans import jobs
+from emporium.plans.warehouse import Warehouse
 from emporium.streaming import jobs as stored
 from tests.landing_builder import build_landing
 
@@ -87,6 +90,41 @@ def test_forecast_beats_the_median(spark, sf001):
     assert error <= 0.92 * (actual - actual.median()).abs().mean()
 
 
+def test_demand_of_few_months(spark, shop):
+    """Two units each of a product whose orders are known by the cutoff; nothing that landed later counts."""
+    rows = jobs.product_demand_forecast(spark, shop, cutoff="2025-04-01").collect()
+    assert rows and {r["month"] for r in rows} == {dt.date(2025, m, 1) for m in (4, 5, 6)}
+    assert len({(r["region"], r["product_name"], r["month"]) for r in rows}) == len(rows)
+    assert all(r["expected_quantity"] > 0 and r["actual_quantity"] >= 0 for r in rows)
+
+
+def test_fading_follows_the_series(spark):
+    """Against the same recursion in plain Python."""
+    for series in ([4.0], [1.0, 9.0, 9.0, 9.0], [5.0, 1.0, 5.0, 1.0], [0.0, 0.0, 3.0]):
+        for fading in forecast.MONTHLY_FADING:
+            weights = [fading ** (len(series) - 1 - i) for i in range(len(series))]
+            level = sum(w * x for w, x in zip(weights, series, strict=True)) / sum(weights)
+            error = 0.0
+            for n in range(1, len(series)):
+                past = [fading ** (n - 1 - i) for i in range(n)]
+                error += abs(series[n] - sum(w * x for w, x in zip(past, series, strict=False)) / sum(past))
+            frame = spark.createDataFrame([(series,)], "series array<double>")
+            found = frame.select(forecast._smoothed(F.col("series"), fading).alias("s")).first()["s"]
+            assert (found["error"], found["level"]) == (pytest.approx(error), pytest.approx(level))
+
+
+def test_demand_forecast_beats_the_last_month(spark, sf001):
+    rows = jobs.product_demand_forecast(spark, sf001).toPandas()
+    w = Warehouse(spark, sf001)
+    known = forecast.known_demand(w.dim_customers, w.silver("orders"), w.silver("line_items"), "2025-12-01")
+    last = known.where("month = DATE'2025-11-01'").select("region", "product_name", "units").toPandas()
+    rows, last = rows.fillna({"region": ""}), last.fillna({"region": ""})
+    rows = rows.merge(last, "left", ["region", "product_name"]).fillna({"units": 0})
+    error = (rows["expected_quantity"] - rows["actual_quantity"]).abs().mean()
+    naive = (rows["units"] - rows["actual_quantity"]).abs().mean()
+    assert len(rows) > 1000 and error <= 0.9 * naive, (error, naive)
+
+
 def test_report_rows_agree_with_each_other(spark, sf0001):
     rows = stored.executive_report_rows(spark, sf0001).toPandas()
     assert rows["dataset"].nunique() == 9 and not rows.duplicated(["dataset", "row_key", "measure"]).any()
