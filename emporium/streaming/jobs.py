@@ -296,7 +296,7 @@ def clustered_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("_n").cast("bigint").alias("rows"),
             F.count_distinct("_file").alias("files"),
             F.count_distinct("_k").alias("key_values"),
-            F.count(F.lit(1)).alias("_pairs"),
+            F.count("_k").alias("_pairs"),
         ).select(
             F.lit(name).alias("dataset"),
             F.lit(",".join(keys)).alias("cluster_keys"),
