@@ -7,6 +7,9 @@ what they did or the stored result.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,9 @@ from emporium.functions.calendar import utc_timestamp
 from emporium.operators import activity, analytics, delivery, drift, feed, mismatches, quality, repair, reports, scd
 from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.plans.warehouse import Warehouse
+from emporium.sources import landing
 from emporium.sources.entities import ENTITIES
+from emporium.streaming import corrections
 from emporium.streaming.daily import DailySummary
 from emporium.streaming.derived import derived_table
 from emporium.streaming.refresh import DATASETS, KEYED_CLUSTER, StoredWarehouse, distinct_cutoffs
@@ -250,6 +255,25 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift(sketches[0].unionByName(sketches[1]))
 
 
+def retract_landing_files(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Withdraw landing files from a copy of the warehouse: keys whose current row came from them, and what is current now.
+
+    By default, these are all files picked up in December 2025 (UTC). Each list of files has a stored copy of its own,
+    which holds every landed file first. :func:`corrections.withdraw` corrects a warehouse in place.
+    """
+    listing = landing.landing_files(spark, data_dir)
+    if files is None:
+        chosen, name = listing.where((F.col("ingested_at") >= utc_timestamp("2025-12-01")) & (F.col("ingested_at") < utc_timestamp("2026-01-01"))), "december"
+    else:
+        paths = sorted(set(files))
+        chosen = spark.createDataFrame([(p,) for p in paths], "file_path string")
+        name = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()[:12]
+    store = StoredWarehouse(spark, data_dir, name=f"without-{name}")
+    store.refresh()
+    corrections.withdraw(store, chosen)
+    return corrections.withdrawn_keys(store)
+
+
 def json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export current orders as a JSON-lines folder (replacing earlier output) and read it back with inferred types."""
     folder = f"{warehouse_root(spark, data_dir)}/exports/orders_current_json"

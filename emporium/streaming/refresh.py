@@ -64,6 +64,7 @@ KEYED_CLUSTER = {"dim_customers": ("customer_id",), "orders_current": ("order_da
                  "line_items_current": ("order_id",)}
 AGGREGATE_CLUSTER = {"daily_sales_summary": ("order_date",), "membership_metrics": ("membership_level",)}
 FILES_TABLE = "_files"
+WITHDRAWN_TABLE = "_withdrawn"
 REJECTED_TABLE = "rejected_rows"
 REJECTED_COLUMNS = ("entity", "file_path", "line_number", "reason")
 # A keyed table gets a new snapshot when the rows since the last one, times this, outnumber it.
@@ -117,12 +118,14 @@ class StoredWarehouse:
     def table_path(self, dataset: str) -> str:
         return self.layout.table(dataset)
 
-    def _batches(self) -> list[int]:
-        return sorted({p["batch"] for _, p in self.committed()})
+    def batches(self) -> list[int]:
+        """Batches that make up the append-by-batch tables; corrections replace earlier ones."""
+        records = [p for _, p in self.committed()]
+        return sorted({p["batch"] for p in records} - {n for p in records for n in p.get("replaced", [])})
 
     def read(self, dataset: str) -> DataFrame | None:
         """Current contents of a stored dataset (None before its first write)."""
-        batches = self._batches()
+        batches = self.batches()
         _, payload = self._state()
         if dataset in BRONZE.values():
             entity = ENTITIES[dataset.removeprefix("bronze_")]
@@ -160,9 +163,25 @@ class StoredWarehouse:
     def loaded_files(self) -> DataFrame | None:
         """Landing files loaded by committed runs: entity, file_path, rows_loaded, run."""
         return read_batches(
-            self.spark, self.layout.table(FILES_TABLE), self._batches(), ["entity", "file_path", "rows_loaded", "_run"]
+            self.spark, self.layout.table(FILES_TABLE), self.batches(), ["entity", "file_path", "rows_loaded", "_run"]
         )
 
+    def withdrawn_files(self) -> DataFrame | None:
+        """Landing files that no refresh or rebuild loads: file_path; None if there never were any."""
+        log = ProgressLog(self.spark, self.home.progress("withdrawn"))
+        found = read_batches(self.spark, self.home.table(WITHDRAWN_TABLE), [n for n, _ in log.records()], ["file_path"])
+        return None if found is None else found.distinct()
+
+    def keep_out(self, files: DataFrame) -> None:
+        """Add landing files (column ``file_path``) to those that are not to be loaded."""
+        known = self.withdrawn_files()
+        new = files.distinct() if known is None else files.distinct().join(known, "file_path", "left_anti")
+        if not new.isEmpty():
+            log = ProgressLog(self.spark, self.home.progress("withdrawn"))
+            number = (log.last() or (-1,))[0] + 1
+            write_batch(new, self.home.table(WITHDRAWN_TABLE), number)
+            log.commit(number, {})
+
     # -- one refresh ------------------------------------------------------------------
 
     def refresh(self, cutoffs: datetime | str | Sequence[datetime | str] | None = None) -> list[int]:
@@ -194,9 +213,9 @@ class StoredWarehouse:
             index = F.size(F.filter(bounds, lambda c: c < F.col("ingested_at")))
         else:
             index = F.lit(0)
-        loaded = self.loaded_files()
-        if loaded is not None:
-            files = files.join(loaded.select("file_path"), "file_path", "left_anti")
+        for known in (self.loaded_files(), self.withdrawn_files()):
+            if known is not None:
+                files = files.join(known.select("file_path"), "file_path", "left_anti")
         files = files.select(
             "entity", "file_path", "ingested_at", "file_modified_at", "file_size_bytes",
             (F.lit(next_run) + index).cast("long").alias("_run"),
@@ -241,7 +260,9 @@ class StoredWarehouse:
                 self._fold_keyed(e, batch, last_run, versions, recent)
 
         if "aggregates" in self.stages:
-            self._refresh_aggregates(batch, last_run, versions, recent, payload)
+            if "orders" in {e.name for e in self.entities}:
+                changed_ids = self._batch_rows(SILVER["orders"], batch).select("order_id").distinct()
+                self.refresh_aggregates(changed_ids, last_run, versions, recent, payload)
 
         record = {"batch": batch, "new_keys": new_keys, "versions": versions, "recent": recent}
         self.log.commit_many([(r, record) for r in runs])
@@ -268,16 +289,16 @@ class StoredWarehouse:
         overwrite(table, f"{self.table_path(name)}/v={run}", KEYED_CLUSTER[name])
         versions[name], recent[name] = run, []
 
-    def _refresh_aggregates(self, batch: int, run: int, versions: dict, recent: dict, payload: dict) -> None:
+    def refresh_aggregates(self, changed_ids: DataFrame, run: int, versions: dict, recent: dict, payload: dict) -> None:
+        """Bring the gold aggregates up to date after orders ``changed_ids`` changed since the state ``payload``."""
         state = {"versions": versions, "recent": recent}
         orders = self._keyed("orders_current", state)
         if orders is None:
             return
-        # Only order dates touched by this run's changes (their new and
-        # previous states) need recomputing; other days keep their rows.
-        changed_ids = self._batch_rows(SILVER["orders"], batch).select("order_id").distinct()
+        # Only order dates touched by the changes (their new and previous
+        # states) need recomputing; other days keep their rows.
         touched = orders.join(changed_ids, "order_id", "left_semi").select("order_date")
-        before = self._keyed("orders_current", payload)
+        before = self._keyed("orders_current", {"recent": {}} | payload)
         if before is not None:
             touched = touched.unionByName(before.join(changed_ids, "order_id", "left_semi").select("order_date"))
         touched = touched.distinct()
