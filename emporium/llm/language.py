@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.grams import hashed, letter_rows
+from emporium.llm.storage import stored
 
 BITS = 14
 SIZES = (2, 3)
-ROWS = 128
+ROWS = 32
+SHARES = 32
 MAX_LANGUAGES = 1000
 UNKNOWN = "und"
 
@@ -48,15 +50,19 @@ def fit(docs: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str =
 
     Rows without identifier, language or a letter in their text teach nothing. Each language's n-gram vectors are
     clustered by cosine into ``centroids`` groups on the executors; the driver receives the centroids.
-    At most 1,000 languages are accepted.
+    At most 1,000 languages are accepted. Documents are read twice: to draw, and to fetch the texts drawn.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     docs = docs.where(F.col("text").rlike(r"\p{L}"))
-    if len(docs.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()) > MAX_LANGUAGES:
+    # Ranked within shares of a language first, so that no task ranks all its documents.
+    chosen = docs.select("id", "lang", F.pmod(F.xxhash64(F.lit("share"), "id"), F.lit(SHARES)).alias("share"))
+    for group in (["lang", "share"], ["lang"]):
+        drawn = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id"))
+        chosen = chosen.withColumn("n", drawn).where(F.col("n") <= per_language)
+    chosen = stored(chosen.select("id", "lang").distinct())
+    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{lang} has more than {MAX_LANGUAGES} values")
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = docs.select("id", "lang").withColumn("n", drawn).where(F.col("n") <= per_language).select("id", "lang")
-    sample = docs.join(F.broadcast(chosen.distinct()), ["id", "lang"])  # at most per_language rows a language
+    sample = stored(docs.join(F.broadcast(chosen), ["id", "lang"]).select("lang", "text"))  # per_language rows of 1,000 languages at most
 
     @F.arrow_udf("binary")
     def vector(texts: pa.Array) -> pa.Array:
