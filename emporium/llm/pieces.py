@@ -47,7 +47,7 @@ class PieceCoder:
             raise ValueError(f"{model} lacks pieces for single bytes")
         self.automaton.make_automaton()
         self.as_bytes = lowest - 10
-        self.encode = ChunkIds(lambda chunks: [self.segment(c) for c in chunks])
+        self.encode = ChunkIds(lambda chunks: [self.segment(c) for c in chunks], limit=300_000)
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best pieces of ``text``, in which a space is a letter like any other."""
