@@ -63,13 +63,13 @@ def test_tables_equal_those_of_the_remaining_files(spark, fresh_root, by_day):
 
 def test_retracting_december_gives_what_is_current_without_it(spark, sf0001, fresh_root):
     found = {(r.entity, r.row_key): (r.outcome, r.current_since) for r in jobs.retract_landing_files(spark, sf0001).collect()}
-    whole = StoredWarehouse(spark, sf0001)
-    whole.refresh()
+    store = StoredWarehouse(spark, sf0001, name="without-december")
     december = (F.date_format("_ingested_at", "yyyy-MM") == "2025-12").alias("december")
     want = {}
     for entity, key in (("customers", "customer_id"), ("orders", "order_id"), ("line_items", "line_item_id")):
         versions = {}
-        for r in whole.read(f"silver_{entity}").select(key, "_ingested_at", "_source_file", "_line_number", december).collect():
+        before = spark.read.parquet(f"{store.table_path(f'silver_{entity}')}/_batch=0")  # what the withdrawal replaced
+        for r in before.select(key, "_ingested_at", "_source_file", "_line_number", december).collect():
             versions.setdefault(r[0], []).append(tuple(r)[1:])
         for k, rows in versions.items():
             if max(rows)[3]:
