@@ -1,8 +1,10 @@
 """A keyed gold table maintained batch by batch, without MERGE.
 
 Stored Parquet cannot update rows in place, so a batch of changes is appended to ``<path>/changes/_batch=<n>`` and
-versions are resolved when the table is read. Every ``COMPACT_EVERY`` batches the resolved table is written as a
-snapshot ``<path>/v=<n>``, from which later reads start; the cost of a batch thus follows its size, not the table's.
+versions are resolved when the table is read. Now and then the resolved table is written as a snapshot
+``<path>/v=<n>``, from which later reads start: first after ``COMPACT_EVERY`` batches, then whenever the batches
+have grown to ``GROWTH`` times their number. The table is thus written only a few times, however many batches come.
+The rows of a backlog may be laid out in folders below ``<path>`` beforehand; applying such a batch copies nothing.
 Because versions of a key are ordered by their sequence columns and never by arrival:
 
 - batches may arrive in any order, late ones included, and the table always equals the one-shot result over all
@@ -27,6 +29,11 @@ from emporium.operators import scd
 from emporium.streaming.storage import ProgressLog, batch_path, overwrite
 
 COMPACT_EVERY = 50
+GROWTH = 4
+
+
+def _own_folder(batch: int) -> str:
+    return batch_path("changes", batch)
 
 
 class KeyedTable:
@@ -60,29 +67,35 @@ class KeyedTable:
     def read(self) -> DataFrame | None:
         """The table as of the last committed batch."""
         last = self.log.last()
-        return None if last is None else self._resolved(last[0], last[1]["snapshot"])
+        return None if last is None else self._resolved(self.log.records(), last[1]["snapshot"])
 
-    def _resolved(self, batch: int, snapshot: int | None) -> DataFrame:
-        """The snapshot with the batches after it, up to ``batch``."""
-        first = 0 if snapshot is None else snapshot + 1
-        recent = [batch_path(f"{self.path}/changes", n) for n in range(first, batch + 1)]
+    def _resolved(self, records: Sequence[tuple[int, dict]], snapshot: int | None) -> DataFrame:
+        """The snapshot with the batches of ``records`` that came after it."""
+        recent = [f"{self.path}/{r.get('folder') or _own_folder(n)}" for n, r in records if snapshot is None or n > snapshot]
         stored = None if snapshot is None else self.spark.read.parquet(f"{self.path}/v={snapshot}")
         if not recent:
             return stored
         rows = self.spark.read.parquet(*recent)
         if stored is not None:
-            return scd.with_changes(stored, rows, self.key, self.history)
+            rows = rows.unionByName(stored.drop(scd.START, scd.END))
         return scd.history(rows, self.key) if self.history else scd.latest_per_key(rows, self.key)
 
-    def apply(self, changes: DataFrame, name: str = "") -> int:
-        """Apply one batch of change rows; returns its number. A ``name`` lets a resumed job find it in :meth:`applied`."""
+    def apply(self, changes: DataFrame | str, name: str = "") -> int:
+        """Apply one batch of change rows; returns its number. A ``name`` lets a resumed job find it in :meth:`applied`.
+
+        ``changes`` may also be the folder below the table's own where the rows are stored already.
+        """
         last = self.log.last()
         batch, snapshot = (0, None) if last is None else (last[0] + 1, last[1]["snapshot"])
-        changes.write.mode("overwrite").parquet(batch_path(f"{self.path}/changes", batch))
-        if batch - (-1 if snapshot is None else snapshot) >= COMPACT_EVERY:
-            overwrite(self._resolved(batch, snapshot), f"{self.path}/v={batch}", self.cluster_by)
-            snapshot = batch
-        self.log.commit(batch, {"snapshot": snapshot, "name": name})
+        folder = changes if isinstance(changes, str) else _own_folder(batch)
+        if folder is not changes:
+            changes.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        record = {"snapshot": snapshot, "name": name, "folder": folder}
+        held = 0 if snapshot is None else snapshot + 1
+        if batch + 1 - held >= max(COMPACT_EVERY, (GROWTH - 1) * held):
+            overwrite(self._resolved([*self.log.records(), (batch, record)], snapshot), f"{self.path}/v={batch}", self.cluster_by)
+            record["snapshot"] = batch
+        self.log.commit(batch, record)
         return batch
 
     def follow(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:

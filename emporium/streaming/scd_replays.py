@@ -1,6 +1,6 @@
 """Keyed tables maintained from the change stream in the order that changes are delivered, late ones included.
 
-Clean rows are split once by the time they were ingested, and each batch is then applied on its own. The tables
+Clean rows are split once by the time they were ingested, and each batch is then applied and committed on its own. The tables
 and their progress lie in the warehouse's folder: a stopped job goes on with the first batch not yet committed, and
 a job with nothing new applies nothing.
 """
@@ -34,11 +34,14 @@ def apply_in_order(table: KeyedTable, rows: DataFrame, position: Column) -> None
     repeat = [order[len(order) // 2]] if order and AGAIN not in applied else []
     if not waiting and not repeat:
         return
-    split = f"{table.path}/split"
+    # A folder for each call: committed batches stay where an earlier call has put them.
+    split = f"split/from={0 if table.version is None else table.version + 1}"
     needed = placed.where(F.col("_position").isin(waiting + repeat)).hint("rebalance", "_position")
-    needed.write.mode("overwrite").partitionBy("_position").parquet(split)
-    for p, name in [(p, str(p)) for p in waiting] + [(p, AGAIN) for p in repeat]:
-        table.apply(table.spark.read.schema(rows.schema).parquet(f"{split}/_position={p}"), name)
+    needed.write.mode("overwrite").partitionBy("_position").parquet(f"{table.path}/{split}")
+    for p in waiting:
+        table.apply(f"{split}/_position={p}", str(p))
+    for p in repeat:  # its rows are added a second time
+        table.apply(table.spark.read.schema(rows.schema).parquet(f"{table.path}/{split}/_position={p}"), AGAIN)
 
 
 def scd1_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,17 @@ def test_stopped_job_resumes_with_the_next_batch(spark, monkeypatch):
         assert history_rows(table.read()) == history_rows(scd.history(df, "customer_id"))
 
 
+def test_a_backlog_is_written_once_and_compacted_rarely(spark, monkeypatch, tmp_path):
+    df = changes(spark, [(f"C{n % 3}", f"tier {n}", dt.datetime(2025, 1, n, 2), "a.json", n) for n in range(1, 19)])
+    monkeypatch.setattr(keyed, "COMPACT_EVERY", 1)
+    table = KeyedTable(spark, str(tmp_path), "customer_id", history=True)
+    apply_in_order(table, df, F.unix_micros(F.col("_ingested_at")))
+    assert len(table.applied()) == 19
+    assert [p.name for p in (tmp_path / "changes").iterdir()] == ["_batch=18"]  # the batch that comes a second time
+    assert sorted(p.name for p in tmp_path.glob("v=*")) == ["v=0", "v=15", "v=3"]
+    assert history_rows(table.read()) == history_rows(scd.history(df, "customer_id"))
+
+
 def test_ties_resolve_to_last_file_then_line(spark):
     rows = [
         ("C1", "Bronze", T1, "a.json", 5),
