@@ -38,11 +38,24 @@ def _turns(signed: DataFrame, value: str) -> DataFrame:
     return steps.select("at", "order_date", value, turn.alias("turn")).where("turn <> 0")
 
 
+def _ends(signed: DataFrame, times: DataFrame) -> DataFrame:
+    """Smallest and largest amount that a day's orders have after each of its ``times``: at, order_date, least, most.
+
+    Amounts held over the same span of time count as one row, so that the join's size follows the calendar and
+    not the number of orders.
+    """
+    until = F.lead("at").over(Window.partitionBy("order_date", "total_amount").orderBy("at"))
+    spans = _turns(signed, "total_amount").withColumn("until", until).where("turn = 1")
+    spans = spans.groupBy("order_date", F.col("at").alias("since"), "until").agg(
+        F.min("total_amount").alias("least"), F.max("total_amount").alias("most"))
+    held = (F.col("since") <= F.col("at")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
+    return times.join(spans, "order_date").where(held).groupBy("at", "order_date").agg(F.min("least").alias("least"), F.max("most").alias("most"))
+
+
 def daily_changes(signed: DataFrame, since: Column | None = None) -> DataFrame:
-    """What each time changes about each day: the columns of ``ADDED``, and the ends of its range of amounts.
+    """What each time changes about each day: the columns of ``ADDED``, and its smallest and largest amount from then on.
 
-    ``come_min`` and ``come_max`` are the smallest and largest amount that the day newly has, ``gone_min`` and
-    ``gone_max`` those that no order of the day has any more. ``signed`` holds all signed rows of the days in
+    ``least`` and ``most`` are NULL where no order is left. ``signed`` holds all signed rows of the days in
     question; only changes after ``since`` are returned.
     """
     amount, n = F.col("total_amount"), F.col("n")
@@ -56,19 +69,11 @@ def daily_changes(signed: DataFrame, since: Column | None = None) -> DataFrame:
         *[of(statuses, amount * n).alias(name) for name, statuses in BUCKETS.items()],
     )
     customers = _turns(signed, "customer_id").where(later).groupBy("at", "order_date").agg(F.sum("turn").alias("customers"))
-    come, gone = (F.when(F.col("turn") == t, amount) for t in (1, -1))
-    ends = _turns(signed, "total_amount").where(later).groupBy("at", "order_date").agg(
-        F.min(come).alias("come_min"), F.max(come).alias("come_max"), F.min(gone).alias("gone_min"), F.max(gone).alias("gone_max"))
+    ends = _ends(signed, sums.select("at", "order_date"))
     joined = sums.join(customers, ["at", "order_date"], "left").join(ends, ["at", "order_date"], "left")
     money = {"amount", *BUCKETS}
     typed = [F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,4)" if c == "squares" else "decimal(24,2)" if c in money else "long").alias(c) for c in ADDED]
-    return joined.select("at", "order_date", *typed, "come_min", "come_max", "gone_min", "gone_max")
-
-
-def amounts_held(signed: DataFrame) -> DataFrame:
-    """Smallest and largest amount among the orders that signed rows leave: order_date, least, most."""
-    held = signed.groupBy("order_date", "total_amount").agg(F.sum("n").alias("n")).where("n > 0")
-    return held.groupBy("order_date").agg(F.min("total_amount").alias("least"), F.max("total_amount").alias("most"))
+    return joined.select("at", "order_date", *typed, "least", "most")
 
 
 def summary(totals: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The daily sales summary kept up by signed changes, one scheduled run after another.
 
 A stored summary holds one row of totals for each order date. A run adds to it what that run's changes come to:
-orders that moved on are taken out with their old state and put in with their new one. Orders themselves are read
-again only for a date whose smallest or largest amount was taken away.
+orders that moved on are taken out with their old state and put in with their new one. The smallest and largest
+amount of a changed date are replaced by those that it has after the run. No run reads orders.
 
 Changes of all waiting runs are worked out in one pass, which looks up the earlier versions of changed orders by
 their id and stores the result by run. Each run is then applied and committed by itself, so that a stopped job goes
@@ -60,13 +60,13 @@ class DailySummary:
         if not times:
             return []
         prepared = self._prepare(orders, times)
-        by_run = {r["run"]: r for r in prepared.groupBy("run").agg(F.count_if(F.col("gone_min").isNotNull()).alias("gone")).collect()}
+        changing = {r["run"] for r in prepared.select("run").distinct().collect()}
         number, version = (last[0] + 1, last[1]["version"]) if last else (0, None)
         runs, commits = [], []
         with ThreadPoolExecutor(max_workers=1) as pool:  # records are written in order, while the next run is worked out
             for i, time in enumerate(times[:most]):
-                if i in by_run or version is None:
-                    self._apply(prepared.where(F.col("run") == i), time, version, number, bool(by_run.get(i) and by_run[i]["gone"]))
+                if i in changing or version is None:
+                    self._apply(prepared.where(F.col("run") == i), version, number)
                     version = number
                 commits.append(pool.submit(self.log.commit, number, {"at": time.isoformat(), "version": version}))
                 runs.append(number)
@@ -101,25 +101,14 @@ class DailySummary:
         self.passes.commit(number, {"first": applied[0] + 1 if applied else 0})
         return self.spark.read.parquet(batch_path(f"{self.path}/daily", number))
 
-    def _apply(self, delta: DataFrame, time: datetime, version: int | None, number: int, gone: bool) -> None:
+    def _apply(self, delta: DataFrame, version: int | None, number: int) -> None:
         """Write the totals after one run. There is one row for each date, so one task does it."""
-        ends = ("come_min", "come_max", "gone_min", "gone_max")
-        money = "decimal(12,2)"
-        rows = delta.select("order_date", *changes.ADDED, *ends, *[F.lit(None).cast(money).alias(c) for c in ("least", "most")])
+        columns = ["at", "order_date", *changes.ADDED, "least", "most"]
+        rows = delta.select(*columns)
         if version is not None:
-            before = self._totals(version).select("order_date", *changes.ADDED, *[F.lit(None).cast(money).alias(c) for c in ends], "least", "most")
-            rows = before.unionByName(rows)
+            # Stored totals are older than any change.
+            rows = self._totals(version).withColumn("at", F.timestamp_seconds(F.lit(0))).select(*columns).unionByName(rows)
         totals = rows.coalesce(1).groupBy("order_date").agg(
-            *[F.sum(c).cast(TOTALS[c]).alias(c) for c in changes.ADDED],
-            *[F.min(c).alias(c) for c in ("come_min", "gone_min", "least")], *[F.max(c).alias(c) for c in ("come_max", "gone_max", "most")],
+            *[F.sum(c).cast(TOTALS[c]).alias(c) for c in changes.ADDED], *[F.max_by(c, "at").alias(c) for c in ("least", "most")],
         ).where("orders > 0")
-        lost = F.coalesce((F.col("gone_min") <= F.col("least")) | (F.col("gone_max") >= F.col("most")), F.lit(False))
-        totals = totals.withColumn("lost", lost).withColumn("least", F.least("least", "come_min")).withColumn("most", F.greatest("most", "come_max"))
-        if gone:
-            days = totals.where("lost").select("order_date")
-            signed = self._signed([n for n, _ in self.passes.records()]).where(F.col("at") <= F.lit(time))
-            again = changes.amounts_held(signed.join(F.broadcast(days), "order_date", "left_semi"))  # one row for each date at most
-            again = again.select("order_date", F.col("least").alias("true_least"), F.col("most").alias("true_most"))
-            totals = totals.join(again, "order_date", "left")
-            totals = totals.withColumn("least", F.coalesce("true_least", "least")).withColumn("most", F.coalesce("true_most", "most"))
         overwrite(totals.select(*TOTALS).coalesce(1), f"{self.path}/totals/v={number}")
