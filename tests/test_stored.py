@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.plans import reference_sql as R
 from emporium.streaming import jobs as stored
+from emporium.streaming import storage
 from emporium.streaming.refresh import DATASETS, KEYED_CLUSTER, StoredWarehouse, distinct_cutoffs
 from emporium.streaming.storage import ROOT_CONF
 from tests.compare import assert_same_rows, normalised
@@ -46,6 +47,17 @@ def test_pieces_with_restart_equal_one_refresh(spark, sf0001, fresh_root):
         assert contents(resumed, name) == contents(whole, name), name
 
 
+def test_clean_rows_are_written_where_landed_rows_lie(spark, fresh_root, monkeypatch):
+    moved, clustered = [], storage.clustered
+    monkeypatch.setattr(storage, "clustered", lambda df, keys: moved.append(keys) or clustered(df, keys))
+    orders = [{"order_id": f"O{n}", "customer_id": "C1", "order_date": f"2025-03-0{n}", "total_amount": n, "status": "Pending"} for n in (2, 1, 3)]
+    store = StoredWarehouse(spark, build_landing([{"entity": "orders", "day": "2025-03-09", "ingested_at": dt.datetime(2025, 3, 9, 2), "lines": orders}]))
+    store.refresh()
+    assert len(moved) == 8  # three landed, three keyed and two summary tables; no clean ones
+    assert sorted(r["order_id"] for r in store.read("silver_orders").collect()) == ["O1", "O2", "O3"]
+    assert [r["total_orders"] for r in store.read("daily_sales_summary").collect()] == [1, 1, 1]
+
+
 def test_refresh_matches_reference(spark, sf0001, fresh_root):
     con = duck_for(sf0001)
     assert_same_rows(stored.warehouse_refresh(spark, sf0001), con.execute(R.WAREHOUSE_REFRESH_SQL).fetchall(), "refresh")
