@@ -81,6 +81,15 @@ def test_mismatches_are_explained_by_the_fewest_lines(spark):
         assert found == {o: x for o, x in want.items() if x}
 
 
+def test_the_search_does_not_work_out_its_orders_again(spark, tmp_path):
+    spark.sql("SELECT 'o' AS order_id, 5.00BD AS total_amount, 7.00BD AS computed_total, 2L AS line_count, false AS matches").write.parquet(f"{tmp_path}/r")
+    lines = spark.sql("SELECT 'o' AS order_id, explode(array('a', 'b')) AS line_item_id, 3.50BD AS line_total")
+    earlier = lines.withColumn("line_total", F.expr("1.50BD"))
+    found = mismatches.mismatch_causes(spark.read.parquet(f"{tmp_path}/r"), lines, lines.unionByName(earlier), lines)
+    assert found.inputFiles() == []
+    assert [tuple(r) for r in found.collect()] == [("o", "outdated_lines", ["a"], 0)]
+
+
 def test_every_mismatch_has_a_cause(spark, sf0001):
     w = Warehouse(spark, sf0001)
     rows = {r.order_id: r for r in jobs.total_mismatch_causes(spark, sf0001).collect()}
