@@ -205,3 +205,13 @@ def test_objects_that_repeat_a_key_are_records(spark):
     assert [(r.order_id, r.status) for r in warehouse.silver("orders").collect()] == [("O1", "Shipped")]
     assert [(r.line_number, r.reason) for r in warehouse.rejected_rows.collect()] == [(2, "corrupt")]
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_values_are_finished_before_the_generator(spark, capsys):
+    """Generators run uncompiled, so conversions inside one are slow."""
+    lines = spark.range(1).selectExpr(
+        "'f' AS file_path", "1 AS line_number", """'{"order_id":"a","x":1}' AS value""", "current_timestamp() AS ingested_at",
+        "current_timestamp() AS file_modified_at", "1L AS file_size_bytes")
+    json_lines.parse_lines(lines.repartition(2), ENTITIES["orders"], ["x"]).explain()
+    generators = [x for x in capsys.readouterr().out.splitlines() if "Generate inline" in x]
+    assert generators and not any("variant" in x or "json" in x for x in generators)
