@@ -20,7 +20,7 @@ from emporium.llm.storage import stored
 #: Small letters, and one sign each for what ends a piece of text and for what ends a word.
 PLAIN = bytes(0x0A if b in b".,;:!?\n\x0b\x0c\r" else 0x20 if b in b" \t" else b for b in bytes(range(256)).lower())
 SAME = bytes(range(256))
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 2_000_000
 PART_BYTES = 16 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,11 +71,10 @@ def _blocks(docs: DataFrame, longest: int, n_parts: int) -> DataFrame:
         keys, counts = np.unique(keys, return_counts=True)
         part = (keys >> np.uint64(32)).astype(np.int32)
         firsts = np.flatnonzero(np.diff(part, prepend=-1))
-        ends = pa.py_buffer((np.append(firsts, len(keys)) * 4).astype(np.int32))
-        packed = lambda x: pa.BinaryArray.from_buffers(pa.binary(), len(firsts), [None, ends, pa.py_buffer(x.astype(np.uint32))])
+        packed = lambda pack, x: pa.array([pack(of_part) for of_part in np.split(x.astype(np.uint32), firsts)[1:]], pa.binary())
         mass = np.add.reduceat(counts, firsts) if len(firsts) else counts
         n, kinds = len(firsts), [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string()), pa.binary()]
-        columns = [[name] * n, [lang] * n, part[firsts], mass, packed(keys), packed(counts), None, None]
+        columns = [[name] * n, [lang] * n, part[firsts], mass, packed(_steps, keys), packed(_planes, counts), None, None]
         for row in (columns, [[name], [lang], None, [int((codes != 0).sum())], None, None, [names], [zlib.compress(_planes(codes), 1)]]):
             size = len(row[0])
             filled = [pa.nulls(size, kind) if x is None else x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(row, kinds, strict=True)]
@@ -102,9 +101,21 @@ def _planes(codes: np.ndarray) -> bytes:
     return codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the differences between neighbours, which are small."""
+    return _planes(np.diff(keys, prepend=np.uint32(0)))
+
+
+def _keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(steps), dtype=np.uint32)
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _codes(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return _numbers(zlib.decompress(packed)).astype(np.int64)
 
 
 def merged(summaries: list[tuple[np.ndarray, np.ndarray]], capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -114,8 +125,12 @@ def merged(summaries: list[tuple[np.ndarray, np.ndarray]], capacity: int) -> tup
     capacity is taken from all of them. The sum of all counts, divided by ``capacity + 1``, bounds what is
     taken, so that every key which is more frequent than that stays.
     """
-    keys, at = np.unique(np.concatenate([k for k, _ in summaries]), return_inverse=True)
-    counters = np.bincount(at, np.concatenate([c for _, c in summaries]), len(keys)).astype(np.int64)
+    keys = np.concatenate([k for k, _ in summaries])
+    order = np.argsort(keys)
+    keys, counters = keys[order], np.concatenate([c for _, c in summaries])[order]
+    del order
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    keys, counters = keys[firsts], np.add.reduceat(counters, firsts, dtype=np.int64) if len(firsts) else counters
     if len(keys) <= capacity:
         return keys, counters, 0
     taken = int(np.partition(counters, len(keys) - capacity - 1)[len(keys) - capacity - 1])
@@ -127,13 +142,13 @@ def _survivors(blocks: DataFrame, least: int) -> DataFrame:
     """Keys in each block and part that may belong to phrases which occur ``least`` times or more."""
 
     def merge(group: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint32) for x in group.column("keys").to_pylist()]
-        counts = [np.frombuffer(x, np.uint32) for x in group.column("counts").to_pylist()]
+        keys = [_keys(x.as_py()) for x in group.column("keys")]
+        counts = [_numbers(x.as_py()) for x in group.column("counts")]
         capacity = pc.sum(group.column("mass")).as_py() // least + 1
         known, counters, taken = merged([*zip(keys, counts, strict=True)], capacity)
         known = known[counters + taken >= least]
-        kept = [k[np.isin(k, known, assume_unique=True)].tobytes() for k in keys]
-        return pa.table({"block": group.column("block"), "part": group.column("part"), "keys": pa.array(kept, pa.binary())}).filter(pc.greater(pc.binary_length(pa.array(kept, pa.binary())), 0))
+        kept = pa.array([np.intersect1d(k, known, assume_unique=True).tobytes() for k in keys], pa.binary())
+        return pa.table({"block": group.column("block"), "part": group.column("part"), "keys": kept}).filter(pc.greater(pc.binary_length(kept), 0))
 
     summaries = blocks.where("part is not null").select("part", "block", "mass", "keys", "counts")
     return summaries.groupBy("part").applyInArrow(merge, "block string, part int, keys binary")

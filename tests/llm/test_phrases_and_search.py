@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from emporium.llm import byte_pairs, jobs, signatures
-from emporium.llm.collocations import collocations, merged
+from emporium.llm.collocations import _keys, _steps, collocations, merged
 from emporium.llm.shipping import ship_package
 
 BYTE_PAIRS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -84,6 +85,12 @@ def test_summaries_keep_every_frequent_key():
         assert all(found.get(k, 0) <= n <= found.get(k, 0) + taken for k, n in true.items())
 
 
+def test_sorted_keys_are_stored_in_less_space():
+    keys = np.unique(np.random.default_rng(4).integers(0, 2**32, 200_000).astype(np.uint32))
+    assert (_keys(_steps(keys)) == keys).all() and len(_keys(_steps(keys[:0]))) == 0
+    assert len(zlib.compress(_steps(keys), 1)) < 0.7 * len(zlib.compress(keys.tobytes(), 1))
+
+
 def plain_search(rows, items, best):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     texts = [(i, Counter(cut(t))) for i, t, *_ in rows]
