@@ -7,6 +7,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.plans import jobs
 from emporium.sources import json_lines
@@ -215,3 +216,23 @@ def test_values_are_finished_before_the_generator(spark, capsys):
     json_lines.parse_lines(lines.repartition(2), ENTITIES["orders"], ["x"]).explain()
     generators = [x for x in capsys.readouterr().out.splitlines() if "Generate inline" in x]
     assert generators and not any("variant" in x or "json" in x for x in generators)
+
+
+def test_lines_are_read_plainly_only_if_nothing_can_be_wrong(spark):
+    """Lines made up for the test: a lenient reader would take all of the second group for good ones."""
+    line = '{"order_id":"O1","customer_id":"C 1","order_date":%s,"total_amount":%s,"status":%s}'
+    day = '"2025-03-20"'
+    plain = [line % (day, "9.5", '"Pending"'), (line % (day, "9.5", '"Pending"')).replace(":", ": ").replace(",", ", "),
+             line % (day, "9.5", '"Pending","channel":"web"'), '{"order_id":"O1"}']
+    odd = {line % ('" 2025-03-20"', "9.5", '"Pending"'): {"order_date": " 2025-03-20"}, line % ('"2025-02-29"', "9.5", '"Pending"'): {"order_date": "2025-02-29"},
+           line % (day, '"NaN"', '"Pending"'): {"total_amount": "NaN"}, line % (day, "9.5", "5"): {"status": 5},
+           line % (day, "9.5", '"Pending","Status":"x"'): {"Status": "x"}, line % (day, "9.5", '"Pending"') + " x": None}
+    lines = spark.createDataFrame([(v, i) for i, v in enumerate([*plain, *odd])], "value string, line_number int").selectExpr(
+        "*", "'f' AS file_path", "current_timestamp() AS ingested_at", "current_timestamp() AS file_modified_at", "1L AS file_size_bytes")
+    values, is_plain, _ = json_lines.read_plainly(ENTITIES["orders"], ["channel"])
+    read = lines.select("*", values.alias("_read")).select("*", F.to_json("_read").alias("_written"))
+    assert {r.value for r in read.where(is_plain).collect()} == set(plain)
+    rows = json_lines.parse_lines(lines, ENTITIES["orders"], ["channel"]).orderBy("_line_number").collect()
+    assert [r.order_id for r in rows[:4]] == ["O1"] * 4 and rows[2].channel == "web" and rows[0].order_date == dt.date(2025, 3, 20)
+    rescued = [r._rescued_data and json.loads(r._rescued_data) for r in rows]
+    assert rescued == [None] * 4 + [x or {"_corrupt_record": v} for v, x in odd.items()]
