@@ -225,6 +225,7 @@ def test_lines_are_read_plainly_only_if_nothing_can_be_wrong(spark):
     plain = [line % (day, "9.5", '"Pending"'), (line % (day, "9.5", '"Pending"')).replace(":", ": ").replace(",", ", "),
              line % (day, "9.5", '"Pending","channel":"web"'), '{"order_id":"O1"}']
     odd = {line % ('" 2025-03-20"', "9.5", '"Pending"'): {"order_date": " 2025-03-20"}, line % ('"2025-02-29"', "9.5", '"Pending"'): {"order_date": "2025-02-29"},
+           line % (r'"2025-03-20\n"', "9.5", '"Pending"'): {"order_date": "2025-03-20\n"},
            line % (day, '"NaN"', '"Pending"'): {"total_amount": "NaN"}, line % (day, "9.5", "5"): {"status": 5},
            line % (day, "9.5", '"Pending","Status":"x"'): {"Status": "x"}, line % (day, "9.5", '"Pending"') + " x": None}
     lines = spark.createDataFrame([(v, i) for i, v in enumerate([*plain, *odd])], "value string, line_number int").selectExpr(
