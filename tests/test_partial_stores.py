@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from emporium.plans import jobs
 from emporium.streaming import jobs as stored
 from emporium.streaming.refresh import StoredWarehouse
 from emporium.streaming.storage import ROOT_CONF
@@ -40,3 +41,14 @@ def test_repair_needs_no_current_tables(spark, shop):
     assert StoredWarehouse(spark, shop).committed() == []
     StoredWarehouse(spark, shop).refresh()
     assert rows() == want
+
+
+def loaded(spark, folder, part):
+    """Entities of the landing files in a store, and whether the whole warehouse was left alone."""
+    files = StoredWarehouse(spark, folder, name=part).loaded_files()
+    return {r["entity"] for r in files.collect()}, StoredWarehouse(spark, folder).committed() == []
+
+
+def test_product_counts_load_line_items_only(spark, shop):
+    assert [tuple(r) for r in jobs.approx_product_frequencies(spark, shop).collect()] == [("Tea Kettle", 1)]
+    assert loaded(spark, shop, "silver_line_items") == ({"line_items"}, True)
