@@ -52,3 +52,9 @@ def loaded(spark, folder, part):
 def test_product_counts_load_line_items_only(spark, shop):
     assert [tuple(r) for r in jobs.approx_product_frequencies(spark, shop).collect()] == [("Tea Kettle", 1)]
     assert loaded(spark, shop, "silver_line_items") == ({"line_items"}, True)
+
+
+def test_activity_loads_no_line_items(spark, shop):
+    active = {r["period"]: r["active_customers"] for r in stored.active_customers(spark, shop).collect() if r["region"] == "West"}
+    assert active and set(active.values()) == {1}
+    assert loaded(spark, shop, "keyed_customers_orders") == ({"customers", "orders"}, True)
