@@ -58,3 +58,9 @@ def test_activity_loads_no_line_items(spark, shop):
     active = {r["period"]: r["active_customers"] for r in stored.active_customers(spark, shop).collect() if r["region"] == "West"}
     assert active and set(active.values()) == {1}
     assert loaded(spark, shop, "keyed_customers_orders") == ({"customers", "orders"}, True)
+
+
+def test_generated_line_items_load_customers_only(spark, shop):
+    items = jobs.gen_line_items(spark, shop, n=20)
+    assert items.select("order_id").distinct().count() == 20
+    assert loaded(spark, shop, "keyed_customers") == ({"customers"}, True)
