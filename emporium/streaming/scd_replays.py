@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.cleaning import SILVER_COLUMNS
 from emporium.operators.scd import END, START
-from emporium.plans.warehouse import Warehouse
+from emporium.plans.warehouse import CLEAN, Warehouse
 from emporium.streaming.keyed import KeyedTable
 from emporium.streaming.storage import warehouse_root
 
@@ -46,7 +46,7 @@ def apply_in_order(table: KeyedTable, rows: DataFrame, position: Column) -> None
 
 def scd1_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders and line items maintained batch by batch: daily files by ingest time, then backfilled ones."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse(spark, data_dir, ["orders", "line_items"], CLEAN)
     home = f"{warehouse_root(spark, data_dir)}/scd1_incremental"
     late = F.col("_source_file").contains("backfill")
     # All backfilled batches come after all daily ones: 2**60 microseconds are 36,000 years.
@@ -64,5 +64,6 @@ def scd2_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer history maintained batch by batch, newest batch first, so that every batch is late."""
     home = f"{warehouse_root(spark, data_dir)}/scd2_incremental"
     table = KeyedTable(spark, f"{home}/dim_customers", "customer_id", history=True, cluster_by=("customer_id",))
-    apply_in_order(table, Warehouse(spark, data_dir).silver("customers"), -F.unix_micros(F.col("_ingested_at")))
+    customers = Warehouse(spark, data_dir, ["customers"], CLEAN).silver("customers")
+    apply_in_order(table, customers, -F.unix_micros(F.col("_ingested_at")))
     return table.read().select(*SILVER_COLUMNS["customers"], START, END)

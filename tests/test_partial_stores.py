@@ -9,6 +9,7 @@ import pytest
 
 from emporium.plans import jobs
 from emporium.streaming import jobs as stored
+from emporium.streaming import scd_replays
 from emporium.streaming.refresh import StoredWarehouse
 from emporium.streaming.storage import ROOT_CONF
 from tests.landing_builder import build_landing
@@ -64,3 +65,8 @@ def test_generated_line_items_load_customers_only(spark, shop):
     items = jobs.gen_line_items(spark, shop, n=20)
     assert items.select("order_id").distinct().count() == 20
     assert loaded(spark, shop, "keyed_customers") == ({"customers"}, True)
+
+
+def test_customer_batches_load_customers_only(spark, shop):
+    assert [r["customer_id"] for r in scd_replays.scd2_incremental(spark, shop).collect()] == ["C1"]
+    assert loaded(spark, shop, "silver_customers") == ({"customers"}, True)
